@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airlens import storage
 from airlens.functions import bands
-from airlens.operators import aggregates, rankings, window
+from airlens.operators import aggregates, merge, rankings, window
+from airlens.sources import feed as feed_source
 from airlens.sources import readings as readings_source
 
 DEFAULT_AS_OF = "2026-07-01T00:00:00+00:00"
@@ -166,3 +168,36 @@ def top_cities_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_state_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rankings.daily_state_ranking(readings_table(spark, tables_dir))
+
+
+# --- landing feed ----------------------------------------------------------
+
+def feed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_source.read_feed(spark, f"{tables_dir}/mediciones_feed.parquet")
+
+
+def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse every landing row, write the typed rows partitioned by UTC date, and read them back."""
+    out = storage.new_output_dir(spark, "ingest_feed")
+    feed_source.write_typed_readings(feed_source.parse_feed(feed_table(spark, tables_dir)), out)
+    return spark.read.parquet(out).drop("day")
+
+
+def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine landing rows with an unreadable id or time; returns the quarantine table."""
+    out = storage.new_output_dir(spark, "feed_rejects")
+    feed_source.feed_rejects(feed_table(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def landing_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_source.landing_parse_audit(feed_table(spark, tables_dir))
+
+
+def merge_feed_into_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the landing rows into the readings, write the new table, and read it back."""
+    parsed = feed_source.parse_feed(feed_table(spark, tables_dir), keep_raw=True)
+    merged = merge.merge_feed_into_readings(readings_table(spark, tables_dir), parsed)
+    out = storage.new_output_dir(spark, "readings_merged")
+    readings_source.to_source_names(merged).write.mode("overwrite").parquet(out)
+    return readings_source.read_readings(spark, out)
