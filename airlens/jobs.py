@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlens import storage
 from airlens.functions import bands
-from airlens.operators import aggregates, merge, rankings, window
+from airlens.operators import aggregates, history, merge, quality, rankings, window
 from airlens.sources import feed as feed_source
 from airlens.sources import readings as readings_source
 
@@ -201,3 +201,41 @@ def merge_feed_into_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = storage.new_output_dir(spark, "readings_merged")
     readings_source.to_source_names(merged).write.mode("overwrite").parquet(out)
     return readings_source.read_readings(spark, out)
+
+
+# --- history, audits and estimates -----------------------------------------
+
+def city_trailing_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.city_trailing_24h(readings_table(spark, tables_dir))
+
+
+def headline_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.headline_history(readings_table(spark, tables_dir))
+
+
+def pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.pollution_episodes(readings_table(spark, tables_dir))
+
+
+def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.lateness_profile(readings_table(spark, tables_dir))
+
+
+def resent_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.resent_readings(readings_table(spark, tables_dir))
+
+
+def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.name_variants(readings_table(spark, tables_dir))
+
+
+def headline_by_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aggregates.headline_by_filter(_window(spark, tables_dir))
+
+
+def headline_metrics_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aggregates.headline_metrics_approx(_filtered(spark, tables_dir))
+
+
+def aqi_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aggregates.aqi_quantiles_approx(_window(spark, tables_dir))

@@ -265,3 +265,83 @@ def window_presets_summary(df: DataFrame, as_of, presets=WINDOW_PRESETS) -> Data
         F.max("mx").alias("max_aqi"),
         F.min("mn").alias("min_aqi"),
     )
+
+
+def headline_by_filter(w: DataFrame) -> DataFrame:
+    """Headline metrics for every (state filter, pollutant filter) choice, null meaning all.
+
+    Rows are first reduced to one row per (state, pollutant, city); the cube then
+    runs over that small table. A row with a null state or pollutant counts only
+    under "all" for that dimension. The (all, all) row comes from a global
+    aggregate, so it exists even for an empty window.
+    """
+    pre = w.groupBy("state", "pollutant", "city").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("aqi").alias("nv"),
+        F.sum(F.col("aqi").cast("long")).alias("s"),
+        F.max("aqi").alias("mx"),
+    )
+    metrics = [
+        (F.sum("s") / F.sum("nv")).alias("avg_aqi"),
+        F.max("mx").alias("max_aqi"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_readings"),
+        F.count_distinct("city").alias("n_cities"),
+        F.count_distinct("state").alias("n_states"),
+    ]
+    cubed = (
+        pre.cube("state", "pollutant")
+        .agg(*metrics, F.grouping("state").alias("gs"), F.grouping("pollutant").alias("gp"))
+        .where(((F.col("gs") == 1) | F.col("state").isNotNull()) & ((F.col("gp") == 1) | F.col("pollutant").isNotNull()))
+        .where(~((F.col("gs") == 1) & (F.col("gp") == 1)))
+        .select(
+            F.when(F.col("gs") == 0, F.col("state")).alias("state_filter"),
+            F.when(F.col("gp") == 0, F.col("pollutant")).alias("pollutant_filter"),
+            "avg_aqi", "max_aqi", "n_readings", "n_cities", "n_states",
+        )
+    )
+    overall = pre.agg(*metrics).select(
+        F.lit(None).cast("string").alias("state_filter"),
+        F.lit(None).cast("string").alias("pollutant_filter"),
+        "avg_aqi", "max_aqi", "n_readings", "n_cities", "n_states",
+    )
+    return cubed.unionByName(overall)
+
+
+def headline_metrics_approx(f: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Headline metrics with HyperLogLog++ estimates of the distinct city and state counts.
+
+    Mean, max and row count stay exact. The sketches merge across partitions, so
+    no distinct set is ever shuffled; ``rsd`` 0.01 keeps estimates well within 5%.
+    """
+    agg = f.agg(
+        F.avg("aqi").alias("avg_aqi"),
+        F.max("aqi").alias("max_aqi"),
+        F.count(F.lit(1)).alias("n_readings"),
+        F.approx_count_distinct("city", rsd).alias("n_cities"),
+        F.approx_count_distinct("state", rsd).alias("n_states"),
+    )
+    return with_band(agg, "avg_aqi")
+
+
+QUANTILES = (0.5, 0.9, 0.99)
+
+
+def aqi_quantiles_approx(w: DataFrame, quantiles=QUANTILES, accuracy: int = 10_000) -> DataFrame:
+    """Approximate AQI percentiles per pollutant (null a group), with the exact valid count.
+
+    ``percentile_approx`` keeps a mergeable sketch per group (relative rank error
+    1/accuracy), so a pollutant holding most rows is summarised without sorting it.
+    """
+    qs = [float(q) for q in quantiles]
+    per = (
+        w.where(F.col("aqi").isNotNull())
+        .groupBy("pollutant")
+        .agg(
+            F.percentile_approx("aqi", F.array(*[F.lit(q) for q in qs]), accuracy).alias("vals"),
+            F.count(F.lit(1)).alias("n_valid"),
+        )
+    )
+    pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("vals").alias("value"))
+    return per.select("pollutant", F.explode(pairs).alias("p"), "n_valid").select(
+        "pollutant", F.col("p.q").alias("q"), F.col("p.value").cast("int").alias("value"), "n_valid"
+    )
