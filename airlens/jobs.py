@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlens import storage
 from airlens.functions import bands
+from airlens.plans import panels
+from airlens.streaming import jobs as stream_jobs
+from airlens.streaming import sources as stream_sources
 from airlens.operators import aggregates, history, merge, quality, rankings, window
 from airlens.sources import feed as feed_source
 from airlens.sources import readings as readings_source
@@ -239,3 +242,56 @@ def headline_metrics_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aqi_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.aqi_quantiles_approx(_window(spark, tables_dir))
+
+
+# --- composite panels ------------------------------------------------------
+
+def snapshot_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all fourteen panels for the default instant; (panel, n_rows) as written."""
+    root = storage.new_output_dir(spark, "panels")
+    return panels.snapshot_panels(readings_table(spark, tables_dir), root, DEFAULT_AS_OF, DEFAULT_HOURS)
+
+
+# --- streams over the tables folder ----------------------------------------
+# Each job streams the table file(s) of the folder, runs until the available
+# input is processed, and returns what it wrote, read back.
+
+def _readings_stream(spark, tables_dir):
+    return stream_sources.readings_stream(spark, tables_dir, file_glob="mediciones.parquet")
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = storage.new_output_dir(spark, "stream_hourly_series")
+    _await(stream_jobs.run_hourly_series(_readings_stream(spark, tables_dir), out))
+    return stream_jobs.hourly_series_result(spark, out)
+
+
+def stream_pollution_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = storage.new_output_dir(spark, "stream_pollution_alerts")
+    _await(stream_jobs.run_pollution_alerts(_readings_stream(spark, tables_dir), out))
+    return stream_jobs.pollution_alerts_result(spark, out)
+
+
+def stream_headline_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = storage.new_output_dir(spark, "stream_headline")
+    _await(stream_jobs.run_headline(_readings_stream(spark, tables_dir), out))
+    return stream_jobs.headline_result(spark, out)
+
+
+def stream_city_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = storage.new_output_dir(spark, "stream_city_snapshot")
+    _await(stream_jobs.run_city_state(_readings_stream(spark, tables_dir), out))
+    return stream_jobs.city_snapshot_result(spark, out, DEFAULT_AS_OF, DEFAULT_HOURS)
+
+
+def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = storage.new_output_dir(spark, "stream_ingest_feed")
+    feed = stream_sources.feed_stream(spark, tables_dir, file_glob="mediciones_feed.parquet")
+    _await(stream_jobs.run_ingest_feed(feed, out))
+    return stream_jobs.ingest_feed_result(spark, out)
