@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airlens import storage
 from airlens.functions import bands
 from airlens.plans import panels
+from airlens.plans import requests as requests_plan
+from airlens.streaming import refresh
 from airlens.streaming import jobs as stream_jobs
 from airlens.streaming import sources as stream_sources
 from airlens.operators import aggregates, history, merge, quality, rankings, window
@@ -295,3 +297,25 @@ def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = stream_sources.feed_stream(spark, tables_dir, file_glob="mediciones_feed.parquet")
     _await(stream_jobs.run_ingest_feed(feed, out))
     return stream_jobs.ingest_feed_result(spark, out)
+
+
+def requests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/panel_requests.parquet")
+
+
+def panels_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window status and headline metrics of every logged request at its own instant."""
+    return requests_plan.panels_for_requests(requests_table(spark, tables_dir), readings_table(spark, tables_dir))
+
+
+def refresh_panels_stream(spark: SparkSession, tables_dir: str, ticks: int = 3, interval_s: int = 15) -> DataFrame:
+    """Run the timed refresh for a few ticks starting at the default instant; (as_of, panel, n_rows)."""
+    root = storage.new_output_dir(spark, "refresh")
+    for _ in range(ticks):
+        _await(
+            refresh.run_refresh(
+                spark, lambda: readings_table(spark, tables_dir), f"{root}/panels", f"{root}/checkpoint",
+                interval_s=interval_s, start=DEFAULT_AS_OF, trigger={"availableNow": True},
+            )
+        )
+    return refresh.refresh_results(spark, f"{root}/panels")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -69,11 +70,20 @@ def panel_path(root: str, panel: str, key: str) -> str:
     return f"{root}/{panel}/snapshot={key}"
 
 
-def write_panels(panels: dict[str, DataFrame], root: str, key: str) -> None:
-    """Write each panel as its own table under the snapshot key, replacing any earlier copy."""
-    for name, df in panels.items():
+def write_panels(panels: dict[str, DataFrame], root: str, key: str, parallelism: int = 8) -> None:
+    """Write each panel as its own table under the snapshot key, replacing any earlier copy.
+
+    The panels are independent Spark jobs over the same persisted window, so they
+    are submitted from a few threads at once and share the cluster's cores.
+    """
+
+    def write(item):
+        name, df = item
         df.write.mode("overwrite").parquet(panel_path(root, name, key))
 
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(write, panels.items()))
+
 
 def written_counts(spark: SparkSession, root: str, key: str, names=PANEL_NAMES) -> DataFrame:
     """(panel, n_rows) read back from the written snapshot; Parquet counts come from footers."""
