@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlens import storage
 from airlens.functions import bands
-from airlens.plans import panels
+from airlens.plans import backfill, panels
 from airlens.plans import requests as requests_plan
 from airlens.streaming import refresh
 from airlens.streaming import jobs as stream_jobs
 from airlens.streaming import sources as stream_sources
-from airlens.operators import aggregates, history, merge, quality, rankings, window
+from airlens.operators import aggregates, history, merge, model, quality, rankings, window
 from airlens.sources import feed as feed_source
 from airlens.sources import readings as readings_source
 
@@ -319,3 +319,20 @@ def refresh_panels_stream(spark: SparkSession, tables_dir: str, ticks: int = 3,
             )
         )
     return refresh.refresh_results(spark, f"{root}/panels")
+
+
+def aqi_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the hourly AQI model on all readings, save it, and return its hold-out scores."""
+    out = storage.new_output_dir(spark, "aqi_model")
+    _, metrics = model.train_aqi_model(readings_table(spark, tables_dir), model_path=out)
+    return metrics
+
+
+BACKFILL_START = "2026-06-01T01:00:00+00:00"
+BACKFILL_END = "2026-07-01T00:00:00+00:00"
+
+
+def panel_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay all fourteen panels at every hour of June 2026; (as_of, panel, n_rows) as written."""
+    root = storage.new_output_dir(spark, "backfill")
+    return backfill.panel_backfill(readings_table(spark, tables_dir), root, BACKFILL_START, BACKFILL_END, DEFAULT_HOURS)
