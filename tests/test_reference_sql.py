@@ -3,7 +3,7 @@
 import pytest
 
 from airlens import jobs
-from tests.compare import all_reference_sql_names, assert_same, reference_sql
+from tests.compare import all_reference_sql_names, assert_same, duckdb_rows, norm_rows, reference_sql
 
 ORDERED = {
     "latest_readings", "state_summary", "top_states", "pollutant_summary", "hourly_series",
@@ -21,9 +21,26 @@ def test_matches_reference_sql(spark, sf_dir, name):
 @pytest.mark.parametrize(
     "name",
     ["headline_metrics", "city_snapshot", "state_summary", "top_cities", "aqi_histogram", "headline_by_filter",
-     "lateness_profile", "resent_readings", "ingest_feed", "merge_feed_into_readings", "panels_for_requests"],
+     "lateness_profile", "resent_readings", "ingest_feed", "panels_for_requests"],
 )
 def test_odd_tables_match_reference_sql(spark, data_root, name):
     odd = f"{data_root}/odd"
     job = getattr(jobs, name)
     assert_same(job(spark, odd), odd, reference_sql(name), ordered=name in ORDERED)
+
+
+def test_odd_merge_picks_an_allowed_winner(spark, data_root):
+    """Landing rows tied on every ordering field may differ elsewhere; any of them may win."""
+    odd = f"{data_root}/odd"
+    sql = reference_sql("merge_feed_into_readings").replace(
+        "row_number() OVER (PARTITION BY reading_id", "rank() OVER (PARTITION BY reading_id"
+    )
+    _, allowed_rows = duckdb_rows(odd, sql)
+    allowed = {}
+    for row in norm_rows(allowed_rows):
+        allowed.setdefault(row[0], set()).add(row)
+    got = norm_rows(jobs.merge_feed_into_readings(spark, odd).collect())
+    assert sorted(r[0] for r in got if r[0] is not None) == sorted(k for k in allowed if k is not None)
+    for row in got:
+        if row[0] is not None:
+            assert row in allowed[row[0]], row
