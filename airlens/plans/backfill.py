@@ -1,10 +1,11 @@
 """Replay the dashboard over history: every panel at every whole UTC hour.
 
 One Spark job per hour and panel would be thousands of small jobs. Instead the
-hours are processed in chunks. Within a chunk each reading is spread onto the
-hourly instants whose window holds it (``ts`` in ``(h - hours, h]``, so later
-rows never leak into an earlier instant) and every panel is computed for all
-instants at once, grouped by instant. Each panel is written partitioned by
+hours are processed in chunks, and every panel is computed for all instants of
+a chunk at once. A reading belongs to the instants h with ``ts`` in
+``(h - hours, h]`` (so later rows never leak into an earlier instant); rather
+than copying readings onto each instant, panels are reduced to small partial
+aggregates per hour first and only those are spread and combined. Each panel is written partitioned by
 snapshot (the instant), under a folder per chunk that a rewrite replaces whole.
 A marker is written when a chunk is complete, so a restarted backfill skips
 finished chunks and redoes only the missing ones.
@@ -39,107 +40,170 @@ def hour_grid(spark: SparkSession, start, end) -> DataFrame:
     return spark.range(first, last + 1).select(F.timestamp_micros(F.col("id") * F.lit(MICROS_PER_HOUR)).alias(KEY))
 
 
-def spread_over_instants(readings: DataFrame, start, end, hours: int) -> DataFrame:
-    """Each row once per hourly instant h in [start, end] with ``h - hours < ts <= h``."""
+def rows_for_span(readings: DataFrame, start, end, hours: int) -> DataFrame:
+    """Rows that fall in some instant's window, tagged with the first instant that holds them.
+
+    A row at ``ts`` belongs to the instants ceil_hour(ts) .. ceil_hour(ts) + hours - 1.
+    """
     lo = to_utc_datetime(start) - timedelta(hours=hours)
     rows = readings.where((F.col("ts") > instant(lo)) & (F.col("ts") <= instant(end)))
-    first = F.greatest(hour_ceiling(F.col("ts")), instant(start))
+    return rows.withColumn("bucket", hour_ceiling(F.col("ts")))
+
+
+def spread(df: DataFrame, start, end, hours: int) -> DataFrame:
+    """Copy each per-bucket row onto every instant in [start, end] whose window holds its bucket."""
+    first = F.greatest(F.col("bucket"), instant(start))
     last = F.least(
-        F.timestamp_micros(F.unix_micros(hour_ceiling(F.col("ts"))) + F.lit((hours - 1) * MICROS_PER_HOUR)),
+        F.timestamp_micros(F.unix_micros(F.col("bucket")) + F.lit((hours - 1) * MICROS_PER_HOUR)),
         instant(end),
     )
-    return rows.withColumn(KEY, F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))))
+    return df.withColumn(KEY, F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR")))).drop("bucket")
 
 
 def _count():
     return F.count(F.lit(1))
 
 
-def _top_per_key(df: DataFrame, k: int, *order) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(KEY).orderBy(*order))
+def _top_per_key(df: DataFrame, k: int, *order, keys=(KEY,)) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
 
 
-def keyed_panels(wk: DataFrame, grid: DataFrame, state=None, pollutant=None, series_pollutant=None) -> dict[str, DataFrame]:
-    """All fourteen panels for every instant of ``grid``, each with an ``as_of`` column."""
-    fk = wk.where(filter_predicate(state, pollutant))
-    tz = wk.sparkSession.conf.get("spark.sql.session.timeZone")
+def _latest(c: str) -> F.Column:
+    """Latest (ts, id) of the rows where ``c`` is non-null, with that value; combines by max."""
+    return F.max(F.when(F.col(c).isNotNull(), F.struct("ts", "reading_id", F.col(c).alias("value")))).alias(c)
+
+
+def keyed_panels(
+    rows: DataFrame, grid: DataFrame, start, end, hours: int,
+    state=None, pollutant=None, series_pollutant=None,
+) -> dict[str, DataFrame]:
+    """All fourteen panels for every instant of ``grid``, each with an ``as_of`` column.
+
+    Every panel is first reduced to partial aggregates per bucket (the hour a row
+    first enters a window): counts and sums, latest-value structs, per-value
+    counts, distinct (bucket, city) pairs, and each bucket's newest 20 rows.
+    Only those small rows are spread over the instants that hold the bucket and
+    combined, so the readings themselves are never copied per instant.
+    """
+    fk = rows.where(filter_predicate(state, pollutant))
+    tz = rows.sparkSession.conf.get("spark.sql.session.timeZone")
+
+    def over_span(df):
+        return spread(df, start, end, hours)
+
     p: dict[str, DataFrame] = {}
 
-    headline = fk.groupBy(KEY).agg(
-        F.avg("aqi").alias("avg_aqi"), F.max("aqi").alias("max_aqi"), _count().alias("n_readings"),
-        F.count_distinct("city").alias("n_cities"), F.count_distinct("state").alias("n_states"),
+    sums = [_count().alias("n"), F.count("aqi").alias("nv"), F.sum(F.col("aqi").cast("long")).alias("s")]
+    head = over_span(fk.groupBy("bucket").agg(*sums, F.max("aqi").alias("mx"))).groupBy(KEY).agg(
+        (F.sum("s") / F.sum("nv")).alias("avg_aqi"), F.max("mx").alias("max_aqi"), F.sum("n").alias("n_readings")
     )
-    headline = grid.join(headline, KEY, "left").fillna(0, subset=["n_readings", "n_cities", "n_states"])
-    p["headline_metrics"] = with_band(headline, "avg_aqi")
 
-    def order(c):
-        return F.when(F.col(c).isNotNull(), F.struct("ts", "reading_id"))
-
-    snap = (
-        fk.where(F.col("city").isNotNull())
-        .groupBy(KEY, "city")
-        .agg(*[F.max_by(F.col(c), order(c)).alias(c) for c in READING_FIELDS])
+    def distinct_count(c):
+        pairs = fk.where(F.col(c).isNotNull()).select("bucket", c).distinct()
+        return over_span(pairs).groupBy(KEY).agg(F.count_distinct(c).alias(f"n_{c}"))
+
+    head = (
+        grid.join(head, KEY, "left")
+        .join(distinct_count("city"), KEY, "left")
+        .join(distinct_count("state"), KEY, "left")
+        .select(
+            KEY, "avg_aqi", "max_aqi",
+            F.coalesce("n_readings", F.lit(0)).cast("long").alias("n_readings"),
+            F.coalesce("n_city", F.lit(0)).alias("n_cities"),
+            F.coalesce("n_state", F.lit(0)).alias("n_states"),
+        )
     )
-    p["city_snapshot"] = with_band(snap, "aqi")
+    p["headline_metrics"] = with_band(head, "avg_aqi")
+
+    latest = fk.where(F.col("city").isNotNull()).groupBy("bucket", "city").agg(*[_latest(c) for c in READING_FIELDS])
+    snap = over_span(latest).groupBy(KEY, "city").agg(*[F.max(c).alias(c) for c in READING_FIELDS])
+    p["city_snapshot"] = with_band(snap.select(KEY, "city", *[F.col(f"{c}.value").alias(c) for c in READING_FIELDS]), "aqi")
 
-    valid = fk.where(F.col("aqi").isNotNull())
-    bounds = valid.groupBy(KEY).agg(F.min("aqi").cast("long").alias("lo"), F.max("aqi").cast("long").alias("hi"))
+    values = over_span(fk.where(F.col("aqi").isNotNull()).groupBy("bucket", "aqi").agg(_count().alias("n")))
+    values = values.groupBy(KEY, "aqi").agg(F.sum("n").alias("n"))
+    bounds = values.groupBy(KEY).agg(F.min("aqi").cast("long").alias("lo"), F.max("aqi").cast("long").alias("hi"))
     width = F.floor((F.col("hi") - F.col("lo") + F.lit(30)) / F.lit(30))
+    bin_start = (F.col("lo") + F.floor((F.col("aqi") - F.col("lo")) / F.col("width")) * F.col("width")).cast("int")
     p["aqi_histogram"] = (
-        valid.join(bounds, KEY)
+        values.join(bounds, KEY)
         .withColumn("width", width)
-        .groupBy(KEY, (F.col("lo") + F.floor((F.col("aqi") - F.col("lo")) / F.col("width")) * F.col("width")).cast("int").alias("bin_start"), "width")
-        .agg(_count().alias("n_readings"))
+        .groupBy(KEY, bin_start.alias("bin_start"), "width")
+        .agg(F.sum("n").alias("n_readings"))
         .select(KEY, "bin_start", (F.col("bin_start") + F.col("width")).cast("int").alias("bin_end"), "n_readings")
     )
 
-    cats = fk.groupBy(KEY, "category").agg(_count().alias("n_readings"))
+    cats = over_span(fk.groupBy("bucket", "category").agg(_count().alias("n"))).groupBy(KEY, "category").agg(
+        F.sum("n").alias("n_readings")
+    )
     total = F.sum("n_readings").over(Window.partitionBy(KEY))
-    p["category_share"] = (
-        cats.withColumn("pct", F.col("n_readings") / total * F.lit(100.0)).where(F.col("category").isNotNull())
+    p["category_share"] = cats.withColumn("pct", F.col("n_readings") / total * F.lit(100.0)).where(
+        F.col("category").isNotNull()
     )
-    p["hour_of_day_counts"] = fk.groupBy(KEY, hour_of_day(F.col("ts")).alias("hour_of_day")).agg(_count().alias("n_readings"))
-    prof = fk.where(F.col("pollutant").isNotNull()).groupBy(KEY, "pollutant").agg(
-        F.avg("aqi").alias("avg_aqi"), _count().alias("n_readings"), F.max("ts").alias("last_seen")
+
+    hod = fk.groupBy("bucket", hour_of_day(F.col("ts")).alias("hour_of_day")).agg(_count().alias("n"))
+    p["hour_of_day_counts"] = over_span(hod).groupBy(KEY, "hour_of_day").agg(F.sum("n").alias("n_readings"))
+
+    prof = fk.where(F.col("pollutant").isNotNull()).groupBy("bucket", "pollutant").agg(
+        *sums, F.max("ts").alias("last_seen")
+    )
+    prof = over_span(prof).groupBy(KEY, "pollutant").agg(
+        (F.sum("s") / F.sum("nv")).alias("avg_aqi"), F.sum("n").alias("n_readings"), F.max("last_seen").alias("last_seen")
     )
     p["pollutant_profile"] = with_band(prof, "avg_aqi")
-    p["series_options"] = fk.where(F.col("pollutant").isNotNull()).select(KEY, "pollutant").distinct()
+    p["series_options"] = (
+        over_span(fk.where(F.col("pollutant").isNotNull()).select("bucket", "pollutant").distinct())
+        .select(KEY, "pollutant").distinct()
+    )
 
-    cities = fk.where(F.col("city").isNotNull()).groupBy(KEY, "city").agg(F.avg("aqi").alias("avg_aqi"))
+    cities = over_span(fk.where(F.col("city").isNotNull()).groupBy("bucket", "city").agg(*sums))
+    cities = cities.groupBy(KEY, "city").agg((F.sum("s") / F.sum("nv")).alias("avg_aqi"))
     p["top_cities"] = _top_per_key(cities, 10, F.desc_nulls_last("avg_aqi"), F.asc("city")).select(
         KEY, "city", "avg_aqi", band_emoji(F.col("avg_aqi")).alias("band_emoji")
     )
 
-    # Newest 20 rows per instant: a salted top-20 per (instant, salt) first, so no
-    # single task sorts a whole window, then the final top-20 over the candidates.
+    # Each bucket's newest 20 rows (salted, so no task sorts a whole hour), then the
+    # newest 20 of the candidates of every bucket an instant holds.
     newest = (F.desc("ts"), F.desc("reading_id"))
     salted = fk.withColumn("_salt", F.pmod(F.xxhash64("reading_id"), F.lit(RECENT_SALTS)))
-    rank = F.row_number().over(Window.partitionBy(KEY, "_salt").orderBy(*newest))
-    candidates = salted.withColumn("_r", rank).where(F.col("_r") <= 20).drop("_r", "_salt")
-    p["recent_readings"] = _top_per_key(candidates, 20, *newest).select(
+    per_salt = _top_per_key(salted, 20, *newest, keys=("bucket", "_salt")).drop("_salt")
+    per_bucket = _top_per_key(per_salt, 20, *newest, keys=("bucket",))
+    cols = ["reading_id", "ts", "city", "state", "pollutant", "aqi", "category"]
+    p["recent_readings"] = _top_per_key(over_span(per_bucket.select("bucket", *cols)), 20, *newest).select(
         KEY, "reading_id", utc_minute_label(F.col("ts"), tz).alias("ts_label"),
         "city", "state", "pollutant", "aqi", "category", band_emoji(F.col("aqi")).alias("band_emoji"),
     )
 
-    states = wk.where(F.col("aqi").isNotNull()).groupBy(KEY, "state").agg(
-        _count().alias("n_readings"), F.avg("aqi").alias("avg_aqi"),
-        F.max("aqi").alias("max_aqi"), F.min("aqi").alias("min_aqi"),
+    valid = rows.where(F.col("aqi").isNotNull())
+    states = over_span(valid.groupBy("bucket", "state").agg(
+        _count().alias("n"), F.sum(F.col("aqi").cast("long")).alias("s"), F.max("aqi").alias("mx"), F.min("aqi").alias("mn")
+    )).groupBy(KEY, "state").agg(
+        F.sum("n").alias("n_readings"), (F.sum("s") / F.sum("n")).alias("avg_aqi"),
+        F.max("mx").alias("max_aqi"), F.min("mn").alias("min_aqi"),
     )
     p["state_summary"] = states
-    p["pollutant_summary"] = wk.where(F.col("aqi").isNotNull()).groupBy(KEY, "pollutant").agg(
-        _count().alias("n_readings"), F.avg("aqi").alias("avg_aqi"), F.max("aqi").alias("max_aqi")
-    )
     p["top_states"] = _top_per_key(states, 10, F.desc("avg_aqi"), F.asc_nulls_last("state"))
+    p["pollutant_summary"] = over_span(valid.groupBy("bucket", "pollutant").agg(
+        _count().alias("n"), F.sum(F.col("aqi").cast("long")).alias("s"), F.max("aqi").alias("mx")
+    )).groupBy(KEY, "pollutant").agg(
+        F.sum("n").alias("n_readings"), (F.sum("s") / F.sum("n")).alias("avg_aqi"), F.max("mx").alias("max_aqi")
+    )
+
+    series = rows if series_pollutant is None else rows.where(F.col("pollutant") == F.lit(series_pollutant))
+    hourly = series.groupBy("bucket", hour_start(F.col("ts")).alias("hour_start"), "pollutant").agg(*sums)
+    p["hourly_series"] = over_span(hourly).groupBy(KEY, "hour_start", "pollutant").agg(
+        (F.sum("s") / F.sum("nv")).alias("avg_aqi"), F.sum("n").alias("n_readings")
+    )
 
-    series = wk if series_pollutant is None else wk.where(F.col("pollutant") == F.lit(series_pollutant))
-    p["hourly_series"] = series.groupBy(KEY, hour_start(F.col("ts")).alias("hour_start"), "pollutant").agg(
-        F.avg("aqi").alias("avg_aqi"), _count().alias("n_readings")
+    counts = rows.groupBy("bucket").agg(
+        _count().alias("w"), F.count_if(filter_predicate(state, pollutant)).alias("f")
     )
-    status = wk.groupBy(KEY).agg(
-        _count().alias("window_rows"), F.count_if(filter_predicate(state, pollutant)).alias("filtered_rows")
+    status = over_span(counts).groupBy(KEY).agg(F.sum("w").alias("window_rows"), F.sum("f").alias("filtered_rows"))
+    status = grid.join(status, KEY, "left").select(
+        KEY,
+        F.coalesce("window_rows", F.lit(0)).cast("long").alias("window_rows"),
+        F.coalesce("filtered_rows", F.lit(0)).cast("long").alias("filtered_rows"),
     )
-    status = grid.join(status, KEY, "left").fillna(0, subset=["window_rows", "filtered_rows"])
     p["window_status"] = status.withColumn(
         "status",
         F.when(F.col("window_rows") == 0, F.lit("no_data"))
@@ -185,9 +249,9 @@ def panel_backfill(
         c_start = to_utc_datetime("1970-01-01T00:00:00+00:00") + timedelta(hours=chunk_first)
         c_end = to_utc_datetime("1970-01-01T00:00:00+00:00") + timedelta(hours=chunk_last)
         grid = hour_grid(spark, c_start, c_end)
-        wk = spread_over_instants(readings, c_start, c_end, hours).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = rows_for_span(readings, c_start, c_end, hours).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            panels = keyed_panels(wk, grid, state, pollutant, series_pollutant)
+            panels = keyed_panels(rows, grid, c_start, c_end, hours, state, pollutant, series_pollutant)
 
             def write(item):
                 name, df = item
@@ -201,7 +265,7 @@ def panel_backfill(
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
                 list(pool.map(write, panels.items()))
         finally:
-            wk.unpersist()
+            rows.unpersist()
         spark.createDataFrame([(chunk,)], "chunk string").write.mode("overwrite").parquet(marker)
     return backfill_counts(spark, root, start, end)
 

@@ -13,6 +13,10 @@ from tests.edge_rows import AS_OF, edge_source_frame
 UTC = dt.timezone.utc
 
 
+def _norm(rows):
+    return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows), key=repr)
+
+
 def _counts(df):
     return {r.panel: r.n_rows for r in df.collect()}
 
@@ -73,3 +77,20 @@ def test_backfill_restart_skips_finished_chunks(spark, scratch_dir):
     again = {(r.as_of, r.panel): r.n_rows for r in backfill.panel_backfill(readings, root, start, end, chunk_hours=6).collect()}
     assert again == first
     assert {m: os.path.getmtime(os.path.join(marker_dir, m)) for m in os.listdir(marker_dir)} == stamps
+
+
+def test_backfill_contents_equal_snapshot_contents(spark, scratch_dir):
+    readings = project_readings(edge_source_frame(spark)).cache()
+    start = dt.datetime(2024, 1, 30, 10, tzinfo=UTC)
+    end = dt.datetime(2024, 1, 31, 1, tzinfo=UTC)
+    root = os.path.join(scratch_dir, "backfill")
+    backfill.panel_backfill(readings, root, start, end, 24, state="TX", chunk_hours=8)
+    for h in (dt.datetime(2024, 1, 30, 13, tzinfo=UTC), dt.datetime(2024, 1, 31, 1, tzinfo=UTC)):
+        snap_root = os.path.join(scratch_dir, f"snap{h.hour}")
+        upto = readings.where(F.col("ts") <= instant(h))
+        panels.snapshot_panels(upto, snap_root, h, 24, state="TX")
+        key = panels.snapshot_key(h, 24, "TX")
+        for name in panels.PANEL_NAMES:
+            want = spark.read.parquet(panels.panel_path(snap_root, name, key))
+            got = spark.read.parquet(f"{root}/{name}").where(F.col("as_of") == instant(h)).select(*want.columns)
+            assert _norm(got.collect()) == _norm(want.collect()), (name, h)
