@@ -52,7 +52,7 @@ def project_readings(raw: DataFrame) -> DataFrame:
         c = F.col(ENGLISH_TO_SOURCE[target.name])
         if isinstance(raw.schema[ENGLISH_TO_SOURCE[target.name]].dataType, T.TimestampNTZType):
             # Wall-clock values without a zone are taken as UTC.
-            c = F.to_utc_timestamp(c.cast("timestamp"), F.current_timezone())
+            c = F.from_utc_timestamp(c.cast("timestamp"), F.current_timezone())
         elif raw.schema[ENGLISH_TO_SOURCE[target.name]].dataType != target.dataType:
             c = c.cast(target.dataType)
         if target.name in ("lat", "lon"):
