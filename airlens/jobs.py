@@ -336,3 +336,8 @@ def panel_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay all fourteen panels at every hour of June 2026; (as_of, panel, n_rows) as written."""
     root = storage.new_output_dir(spark, "backfill")
     return backfill.panel_backfill(readings_table(spark, tables_dir), root, BACKFILL_START, BACKFILL_END, DEFAULT_HOURS)
+
+
+def city_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's mean AQI over the last 24 hours against the 24 hours before."""
+    return aggregates.city_trend(readings_table(spark, tables_dir), DEFAULT_AS_OF, DEFAULT_HOURS)

@@ -8,10 +8,10 @@ Means always skip null AQI, so a mean can be null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.functions.bands import with_band
+from airlens.functions.bands import band_label, with_band
 from airlens.functions.time import hour_of_day, hour_start, hours_before, instant
 from airlens.operators.window import filter_predicate, trailing_window, valid_readings
 
@@ -197,9 +197,6 @@ def window_status(w: DataFrame, state: str | None = None, pollutant: str | None
 
 def band_share_by_state(w: DataFrame) -> DataFrame:
     """Per state, the count and share of rows in each band computed from AQI."""
-    from airlens.functions.bands import band_label
-    from pyspark.sql import Window
-
     counts = w.groupBy("state", band_label(F.col("aqi")).alias("band")).agg(
         F.count(F.lit(1)).alias("n_readings")
     )
@@ -210,8 +207,6 @@ def band_share_by_state(w: DataFrame) -> DataFrame:
 
 def category_band_crosstab(df: DataFrame) -> DataFrame:
     """How often each stored category goes with each band computed from AQI."""
-    from airlens.functions.bands import band_label
-
     return (
         df.groupBy("category", band_label(F.col("aqi")).alias("band"))
         .agg(F.count(F.lit(1)).alias("n_readings"))
@@ -345,3 +340,26 @@ def aqi_quantiles_approx(w: DataFrame, quantiles=QUANTILES, accuracy: int = 10_0
     return per.select("pollutant", F.explode(pairs).alias("p"), "n_valid").select(
         "pollutant", F.col("p.q").alias("q"), F.col("p.value").cast("int").alias("value"), "n_valid"
     )
+
+
+def city_trend(df: DataFrame, as_of, hours: int = 24) -> DataFrame:
+    """Per non-null city: mean AQI in the current window and in the window of equal length before it.
+
+    The current window is the dashboard's (``ts > as_of - hours``, no upper bound);
+    the previous one is ``(as_of - 2*hours, as_of - hours]``. One scan of the two
+    windows with conditional aggregates; a city appears if it has rows in either.
+    """
+    cut = instant(hours_before(as_of, hours))
+    earlier = instant(hours_before(as_of, 2 * hours))
+    rows = df.where((F.col("ts") > earlier) & F.col("city").isNotNull())
+    now = F.col("ts") > cut
+    return (
+        rows.groupBy("city")
+        .agg(
+            F.avg(F.when(now, F.col("aqi"))).alias("avg_aqi_now"),
+            F.count_if(now).alias("n_now"),
+            F.avg(F.when(~now, F.col("aqi"))).alias("avg_aqi_before"),
+            F.count_if(~now).alias("n_before"),
+        )
+        .withColumn("change", F.col("avg_aqi_now") - F.col("avg_aqi_before"))
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.functions.time import hours_before, instant
+from airlens.functions.time import hours_before, hours_between, instant
 
 
 def _check_hours(hours: int) -> None:
@@ -54,8 +54,6 @@ def latest_readings(df: DataFrame, as_of, hours: int = 24) -> DataFrame:
 
 def future_dated_readings(df: DataFrame, as_of) -> DataFrame:
     """Rows dated strictly after ``as_of``, with how many hours ahead they are."""
-    from airlens.functions.time import hours_between
-
     cut = instant(as_of)
     return df.where(F.col("ts") > cut).select(
         "reading_id", "ts", "city", "state", "pollutant", "aqi",
