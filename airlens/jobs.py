@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens import storage
+from airlens.functions.time import hours_before
 from airlens.functions import bands
 from airlens.plans import backfill, panels
 from airlens.plans import requests as requests_plan
@@ -29,12 +30,13 @@ DEFAULT_AS_OF = "2026-07-01T00:00:00+00:00"
 DEFAULT_HOURS = 24
 
 
-def readings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings_source.read_readings(spark, f"{tables_dir}/mediciones.parquet")
+def readings_table(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
+    return readings_source.read_readings(spark, f"{tables_dir}/mediciones.parquet", since=since)
 
 
 def _window(spark, tables_dir, hours=DEFAULT_HOURS):
-    return window.trailing_window(readings_table(spark, tables_dir), DEFAULT_AS_OF, hours)
+    since = hours_before(DEFAULT_AS_OF, hours)
+    return window.trailing_window(readings_table(spark, tables_dir, since=since), DEFAULT_AS_OF, hours)
 
 
 def _filtered(spark, tables_dir):
@@ -204,7 +206,7 @@ def merge_feed_into_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = feed_source.parse_feed(feed_table(spark, tables_dir), keep_raw=True)
     merged = merge.merge_feed_into_readings(readings_table(spark, tables_dir), parsed)
     out = storage.new_output_dir(spark, "readings_merged")
-    readings_source.to_source_names(merged).write.mode("overwrite").parquet(out)
+    readings_source.write_readings_table(merged, out)
     return readings_source.read_readings(spark, out)
 
 

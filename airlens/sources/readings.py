@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airlens.functions.time import instant, to_utc_datetime, utc_date
 from airlens.schema import ENGLISH_TO_SOURCE, READINGS_SCHEMA, SOURCE_TO_ENGLISH
 
 # Stored types accepted for each declared type: the declared one or a lossless widening.
@@ -61,16 +62,39 @@ def project_readings(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def read_readings(spark: SparkSession, path: str, format: str = "parquet", **options) -> DataFrame:
+PARTITION_COLUMN = "day"
+
+
+def read_readings(
+    spark: SparkSession, path: str, format: str = "parquet", since=None, **options
+) -> DataFrame:
     """Scan the readings table at ``path``; one row per stored row, nine English columns.
 
     Only the nine declared columns are projected, so the scan reads nothing else,
     and filters applied later on ``ts`` or ``aqi`` are pushed into the Parquet reader.
+    With ``since``, only rows after that instant are read; on a table partitioned
+    by UTC ``day`` (as ``write_readings_table`` writes it) whole days before it are
+    pruned from the listing as well.
     """
     raw = spark.read.format(format).options(**options).load(path)
+    if since is not None:
+        raw = raw.where(F.col("fecha") > instant(since))
+        if PARTITION_COLUMN in raw.columns:
+            raw = raw.where(F.col(PARTITION_COLUMN) >= F.lit(to_utc_datetime(since).date()))
     return project_readings(raw)
 
 
+def write_readings_table(readings: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write readings under their source names, partitioned by the UTC date of the time."""
+    (
+        to_source_names(readings)
+        .withColumn(PARTITION_COLUMN, utc_date(F.col("fecha")))
+        .write.mode(mode)
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(path)
+    )
+
+
 def to_source_names(readings: DataFrame) -> DataFrame:
     """The nine columns under their source names, for writing back as the readings table."""
     return readings.select(*[F.col(c).alias(ENGLISH_TO_SOURCE[c]) for c in SOURCE_TO_ENGLISH.values()])

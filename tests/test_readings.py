@@ -40,3 +40,18 @@ def test_zone_less_times_are_utc_whatever_the_session_zone(spark):
         assert row.hs == int(want.replace(minute=0).timestamp()) * 1_000_000
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_partitioned_table_prunes_days(spark, scratch_dir):
+    from airlens.sources.readings import write_readings_table
+
+    readings = project_readings(edge_source_frame(spark))
+    path = f"{scratch_dir}/readings"
+    write_readings_table(readings, path)
+    back = read_readings(spark, path)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, readings.collect()), key=repr)
+    since = dt.datetime(2024, 1, 30, 12, tzinfo=dt.timezone.utc)
+    recent = read_readings(spark, path, since=since)
+    assert sorted(r.reading_id for r in recent.collect()) == [4, 7, 8, 9, 10, 11, 12, 13, 14]
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "2024-01-30" in plan
