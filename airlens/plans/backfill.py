@@ -255,9 +255,9 @@ def panel_backfill(
 
             def write(item):
                 name, df = item
-                # One task per instant writes that snapshot, so each snapshot is one file.
+                # Adaptive execution groups each snapshot's rows into few, reasonably sized files.
                 (df.withColumn("snapshot", _snapshot_column())
-                   .repartition("snapshot")
+                   .hint("rebalance", "snapshot")
                    .write.mode("overwrite").partitionBy("snapshot")
                    .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
                    .parquet(f"{root}/{name}/chunk={chunk}"))

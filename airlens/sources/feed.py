@@ -90,7 +90,14 @@ def read_feed(spark: SparkSession, path: str, format: str = "parquet", **options
 
 def write_typed_readings(parsed: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write typed rows as a table partitioned by the UTC date of ts (null ts in its own partition)."""
-    parsed.withColumn("day", utc_date(F.col("ts"))).write.mode(mode).partitionBy("day").parquet(path)
+    # Adaptive execution sizes the write tasks per day: few files, none huge.
+    (
+        parsed.withColumn("day", utc_date(F.col("ts")))
+        .hint("rebalance", "day")
+        .write.mode(mode)
+        .partitionBy("day")
+        .parquet(path)
+    )
 
 
 def feed_rejects(feed: DataFrame) -> DataFrame:

@@ -89,6 +89,8 @@ def write_readings_table(readings: DataFrame, path: str, mode: str = "overwrite"
     (
         to_source_names(readings)
         .withColumn(PARTITION_COLUMN, utc_date(F.col("fecha")))
+        # Let adaptive execution size the write tasks per day: few files, none huge.
+        .hint("rebalance", PARTITION_COLUMN)
         .write.mode(mode)
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
