@@ -30,7 +30,7 @@ from airlens.operators.window import filter_predicate
 from airlens.plans.panels import PANEL_NAMES
 
 KEY = "as_of"
-RECENT_SALTS = 16
+RECENT_SALTS = 128
 
 
 def hour_grid(spark: SparkSession, start, end) -> DataFrame:
