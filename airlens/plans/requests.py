@@ -6,8 +6,9 @@ planned as equi-joins on whole UTC hours:
 
 * readings are reduced to one row per (exact time, state, pollutant, city) and,
   from that, per (hour, state, pollutant, city);
-* each request is expanded to the whole hours strictly inside its window and
-  joined to the hourly rows;
+* the whole hours strictly inside a request's window are covered by O(log H)
+  aligned blocks of 1, 2, 4, ... hours, pre-aggregated per
+  (block, state, pollutant, city), and the request joins only those blocks;
 * the two partial hours at the window's edges are joined to the exact-time rows
   and cut with the exact bounds.
 
@@ -39,6 +40,39 @@ def normalise_requests(requests: DataFrame, default_hours: int = 24) -> DataFram
     )
 
 
+MAX_LEVEL = 10
+
+
+def dyadic_cover(first, last, max_level: int = MAX_LEVEL):
+    """The maximal aligned blocks (level, blk) inside the hour range [first, last].
+
+    Block (L, i) covers hours i*2^L .. (i+1)*2^L - 1. Each hour of the range lies in
+    exactly one returned block; below the top level at most two blocks per level
+    qualify (one at each end), so a range of H hours needs O(log H) blocks.
+    """
+    items = []
+    for level in range(max_level):
+        size = 1 << level
+        for i in (F.floor((first + F.lit(size - 1)) / F.lit(size)), F.floor((last + 1) / F.lit(size)) - 1):
+            i = i.cast("long")
+            inside = (i * size >= first) & ((i + 1) * size - 1 <= last)
+            parent = F.floor(i / F.lit(2)).cast("long")
+            parent_inside = (parent * (2 * size) >= first) & ((parent + 1) * (2 * size) - 1 <= last)
+            items.append(
+                F.when(inside & ~parent_inside, F.struct(F.lit(level).alias("level"), i.alias("blk")))
+            )
+    top = 1 << max_level
+    lo = F.floor((first + F.lit(top - 1)) / F.lit(top)).cast("long")
+    hi = (F.floor((last + 1) / F.lit(top)) - 1).cast("long")
+    top_blocks = F.when(
+        hi >= lo,
+        F.transform(F.sequence(lo, hi), lambda i: F.struct(F.lit(max_level).alias("level"), i.alias("blk"))),
+    ).otherwise(F.array().cast("array<struct<level:int,blk:bigint>>"))
+    return F.array_distinct(
+        F.filter(F.concat(F.array(*items), top_blocks), lambda x: x.isNotNull())
+    )
+
+
 def _stats(df: DataFrame, *keys) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -59,16 +93,30 @@ def panels_for_requests(requests: DataFrame, readings: DataFrame, default_hours:
     exact = _stats(readings.where(F.col("ts").isNotNull()), "ts", "state", "pollutant", "city").withColumn(
         "bucket", hour_index(F.col("ts"))
     )
-    hourly = exact.groupBy("bucket", "state", "pollutant", "city").agg(
-        F.sum("n").alias("n"), F.sum("nv").alias("nv"), F.sum("s").alias("s"), F.max("mx").alias("mx")
+    # Whole hours are covered by aligned blocks of 2^level hours, pre-aggregated once.
+    blocks = (
+        exact.select(
+            "state", "pollutant", "city", "n", "nv", "s", "mx",
+            F.explode(
+                F.transform(
+                    F.sequence(F.lit(0), F.lit(MAX_LEVEL)),
+                    lambda lv: F.struct(
+                        lv.alias("level"), F.floor(F.col("bucket") / F.pow(F.lit(2), lv)).cast("long").alias("blk")
+                    ),
+                )
+            ).alias("b"),
+        )
+        .groupBy(F.col("b.level").alias("level"), F.col("b.blk").alias("blk"), "state", "pollutant", "city")
+        .agg(F.sum("n").alias("n"), F.sum("nv").alias("nv"), F.sum("s").alias("s"), F.max("mx").alias("mx"))
     )
 
     request_keys = ["request_id", "state_filter", "pollutant_filter"]
-    inner = F.when(
-        F.col("top") - F.col("low") >= 2, F.sequence(F.col("low") + 1, F.col("top") - 1)
-    ).otherwise(F.array().cast("array<bigint>"))
-    inner_hours = valid.select(*request_keys, F.explode(inner).alias("bucket"))
-    full = inner_hours.join(hourly, "bucket").select(*request_keys, "state", "pollutant", "city", "n", "nv", "s", "mx")
+    covered = valid.select(
+        *request_keys, F.explode(dyadic_cover(F.col("low") + 1, F.col("top") - 1)).alias("c")
+    ).select(*request_keys, F.col("c.level").alias("level"), F.col("c.blk").alias("blk"))
+    full = covered.join(blocks, ["level", "blk"]).select(
+        *request_keys, "state", "pollutant", "city", "n", "nv", "s", "mx"
+    )
 
     edges = valid.select(
         *request_keys, "as_of", "cut_us",
