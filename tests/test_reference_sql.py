@@ -18,11 +18,7 @@ def test_matches_reference_sql(spark, sf_dir, name):
     assert_same(job(spark, sf_dir), sf_dir, reference_sql(name), ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["headline_metrics", "city_snapshot", "state_summary", "top_cities", "aqi_histogram", "headline_by_filter",
-     "lateness_profile", "resent_readings", "ingest_feed", "panels_for_requests"],
-)
+@pytest.mark.parametrize("name", [n for n in all_reference_sql_names() if n != "merge_feed_into_readings"])
 def test_odd_tables_match_reference_sql(spark, data_root, name):
     odd = f"{data_root}/odd"
     job = getattr(jobs, name)
