@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 from airlens.functions.time import utc_date
 from airlens.sources.feed import parse_feed
 from airlens.streaming import aggregations as agg
-from airlens.streaming.changelog import current_state, run_update_query
+from airlens.streaming.changelog import changelog_writer, current_state, run_update_query
 
 
-def run_hourly_series(stream: DataFrame, out: str, trigger: dict | None = None, **kw):
-    return run_update_query(agg.stream_hourly_series(stream, **kw), f"{out}/changes", f"{out}/checkpoint", trigger)
+COMPACT_EVERY = 50
+
+
+def run_hourly_series(stream: DataFrame, out: str, trigger: dict | None = None, compact_every: int = COMPACT_EVERY, **kw):
+    return run_update_query(
+        agg.stream_hourly_series(stream, **kw), f"{out}/changes", f"{out}/checkpoint", trigger,
+        keys=["hour_start", "pollutant"], compact_every=compact_every,
+    )
 
 
 def hourly_series_result(spark: SparkSession, out: str) -> DataFrame:
@@ -26,12 +32,16 @@ def hourly_series_result(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def run_pollution_alerts(stream: DataFrame, out: str, threshold: float = 100.0, trigger: dict | None = None, lateness: str = agg.DEFAULT_LATENESS):
+def run_pollution_alerts(
+    stream: DataFrame, out: str, threshold: float = 100.0, trigger: dict | None = None,
+    lateness: str = agg.DEFAULT_LATENESS, compact_every: int = COMPACT_EVERY,
+):
     """City-hour means in update mode; each batch also appends the hours now above the threshold."""
     hourly = agg.stream_city_hourly(stream, lateness)
+    changes = changelog_writer(f"{out}/changes", ["city", "hour_start"], compact_every)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+        changes(batch, batch_id)
         agg.alerts_from_state(batch, threshold).write.mode("overwrite").parquet(
             f"{out}/alerts/batch_id={batch_id}"
         )
@@ -51,17 +61,24 @@ def pollution_alerts_result(spark: SparkSession, out: str, threshold: float = 10
     return agg.alerts_from_state(state, threshold).select("city", "hour_start", "avg_aqi", "n_readings")
 
 
-def run_headline(stream: DataFrame, out: str, trigger: dict | None = None):
-    return run_update_query(agg.stream_headline(stream), f"{out}/changes", f"{out}/checkpoint", trigger)
+def run_headline(stream: DataFrame, out: str, trigger: dict | None = None, compact_every: int = COMPACT_EVERY):
+    return run_update_query(
+        agg.stream_headline(stream), f"{out}/changes", f"{out}/checkpoint", trigger,
+        keys=[], compact_every=compact_every,
+    )
 
 
 def headline_result(spark: SparkSession, out: str) -> DataFrame:
     return current_state(spark, f"{out}/changes", [])
 
 
-def run_city_state(stream: DataFrame, out: str, state=None, pollutant=None, trigger: dict | None = None):
+def run_city_state(
+    stream: DataFrame, out: str, state=None, pollutant=None, trigger: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
+):
     return run_update_query(
-        agg.stream_city_state(stream, state, pollutant), f"{out}/changes", f"{out}/checkpoint", trigger
+        agg.stream_city_state(stream, state, pollutant), f"{out}/changes", f"{out}/checkpoint", trigger,
+        keys=["city"], compact_every=compact_every,
     )
 
 

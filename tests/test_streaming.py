@@ -97,3 +97,18 @@ def test_alerts_stream(spark, scratch_dir):
     expected = sorted((c, h, sum(v) / len(v), len(v)) for (c, h), v in hours.items() if sum(v) / len(v) > 100)
     assert got == expected
     assert ("Austin", 275.0) in [(g[0], g[2]) for g in got]
+
+
+def test_compacted_state_equals_full_log(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "incoming")
+    out = os.path.join(scratch_dir, "out")
+    for n, ids in enumerate(FILES, start=1):
+        _stage(spark, src, n, ids)
+    q = stream_jobs.run_city_state(readings_stream(spark, src, max_files_per_trigger=1), out, compact_every=1)
+    q.awaitTermination()
+    from airlens.streaming.changelog import latest_base
+
+    assert latest_base(spark, f"{out}/changes") == 2
+    got = stream_jobs.city_snapshot_result(spark, out, AS_OF, 24)
+    batch = aggregates.city_snapshot(trailing_window(project_readings(edge_source_frame(spark)), AS_OF, 24))
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in batch.collect()]
