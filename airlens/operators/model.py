@@ -96,3 +96,10 @@ def train_aqi_model(df: DataFrame, model_path: str | None = None, holdout_fracti
         rows, "model string, split string, n_rows long, rmse double, mae double, r2 double"
     )
     return model, metrics
+
+
+def predict_hourly(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Score every (city, pollutant, hour) that has a previous hour: predicted against actual mean AQI."""
+    return model.transform(hourly_features(df)).select(
+        "city", "pollutant", "hour", F.col("label").alias("avg_aqi"), F.col("prediction").alias("predicted_aqi")
+    )

@@ -12,6 +12,7 @@ from airlens.sources import feed
 UTC = dt.timezone.utc
 
 
+# Every landing row in this file is made up for the test.
 def _feed(spark, rows):
     full = [
         (r.get("archivo", "incoming/2026-06-03/readings_14_0.csv"),

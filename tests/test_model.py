@@ -19,7 +19,10 @@ def test_lag_features_use_exact_hours(spark):
 
 def test_holdout_accuracy(spark, sf_dir):
     readings = jobs.readings_table(spark, sf_dir)
-    _, metrics = model.train_aqi_model(readings)
+    fitted, metrics = model.train_aqi_model(readings)
+    scored = model.predict_hourly(fitted, readings)
+    assert scored.columns == ["city", "pollutant", "hour", "avg_aqi", "predicted_aqi"]
+    assert scored.where("predicted_aqi is null").count() == 0
     m = {(r.model, r.split): r for r in metrics.collect()}
     hold = m[("gbt", "holdout")]
     assert hold.n_rows > 1000
