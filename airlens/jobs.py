@@ -315,7 +315,7 @@ def refresh_panels_stream(spark: SparkSession, tables_dir: str, ticks: int = 3,
     root = storage.new_output_dir(spark, "refresh")
     for _ in range(ticks):
         _await(
-            refresh.run_refresh(
+            refresh.refresh_panels(
                 spark, lambda: readings_table(spark, tables_dir), f"{root}/panels", f"{root}/checkpoint",
                 interval_s=interval_s, start=DEFAULT_AS_OF, trigger={"availableNow": True},
             )

@@ -57,7 +57,7 @@ def stream_headline(stream: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def stream_city_state(stream: DataFrame, state: str | None = None, pollutant: str | None = None) -> DataFrame:
+def stream_city_snapshot(stream: DataFrame, state: str | None = None, pollutant: str | None = None) -> DataFrame:
     """Per city, the latest (ts, id, value) of every column where it is non-null.
 
     One state row per city. The window is applied when the state is read

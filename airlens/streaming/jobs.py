@@ -77,7 +77,7 @@ def run_city_state(
     compact_every: int = COMPACT_EVERY,
 ):
     return run_update_query(
-        agg.stream_city_state(stream, state, pollutant), f"{out}/changes", f"{out}/checkpoint", trigger,
+        agg.stream_city_snapshot(stream, state, pollutant), f"{out}/changes", f"{out}/checkpoint", trigger,
         keys=["city"], compact_every=compact_every,
     )
 

@@ -31,7 +31,7 @@ def tick_stream(spark: SparkSession, interval_s: int = 15, start=None) -> DataFr
     )
 
 
-def run_refresh(
+def refresh_panels(
     spark: SparkSession,
     load_readings: Callable[[], DataFrame],
     root: str,

@@ -57,7 +57,7 @@ def test_refresh_ticks_write_full_snapshots(spark, scratch_dir):
     root = os.path.join(scratch_dir, "panels")
     checkpoint = os.path.join(scratch_dir, "checkpoint")
     for _ in range(2):
-        q = refresh.run_refresh(spark, lambda: readings, root, checkpoint, interval_s=3600, start=AS_OF,
+        q = refresh.refresh_panels(spark, lambda: readings, root, checkpoint, interval_s=3600, start=AS_OF,
                                 trigger={"availableNow": True})
         q.awaitTermination()
         assert q.exception() is None
