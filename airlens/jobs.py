@@ -67,7 +67,8 @@ def valid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The window's rows, newest first."""
-    return window.latest_readings(readings_table(spark, tables_dir), DEFAULT_AS_OF, DEFAULT_HOURS)
+    since = hours_before(DEFAULT_AS_OF, DEFAULT_HOURS)
+    return window.latest_readings(readings_table(spark, tables_dir, since=since), DEFAULT_AS_OF, DEFAULT_HOURS)
 
 
 def classify_aqi(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def classify_aqi(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def future_dated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings dated after the default instant."""
-    return window.future_dated_readings(readings_table(spark, tables_dir), DEFAULT_AS_OF)
+    return window.future_dated_readings(readings_table(spark, tables_dir, since=DEFAULT_AS_OF), DEFAULT_AS_OF)
 
 
 # --- dashboard panels ------------------------------------------------------
@@ -127,7 +128,8 @@ def pollutant_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return aggregates.filter_options(readings_table(spark, tables_dir), DEFAULT_AS_OF, 48)
+    since = hours_before(DEFAULT_AS_OF, 48)
+    return aggregates.filter_options(readings_table(spark, tables_dir, since=since), DEFAULT_AS_OF, 48)
 
 
 def series_options(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +168,8 @@ def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_presets_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return aggregates.window_presets_summary(readings_table(spark, tables_dir), DEFAULT_AS_OF)
+    since = hours_before(DEFAULT_AS_OF, max(aggregates.WINDOW_PRESETS))
+    return aggregates.window_presets_summary(readings_table(spark, tables_dir, since=since), DEFAULT_AS_OF)
 
 
 def top_cities_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,4 +345,5 @@ def panel_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each city's mean AQI over the last 24 hours against the 24 hours before."""
-    return aggregates.city_trend(readings_table(spark, tables_dir), DEFAULT_AS_OF, DEFAULT_HOURS)
+    since = hours_before(DEFAULT_AS_OF, 2 * DEFAULT_HOURS)
+    return aggregates.city_trend(readings_table(spark, tables_dir, since=since), DEFAULT_AS_OF, DEFAULT_HOURS)
