@@ -124,25 +124,38 @@ def pollution_episodes(df: DataFrame, threshold: float = 100.0) -> DataFrame:
     )
 
 
-def lateness_profile(df: DataFrame, block_size: int = 1 << 18) -> DataFrame:
+def lateness_profile(df: DataFrame, block_size: int = 1 << 18, blocks_per_group: int = 1 << 10) -> DataFrame:
     """How late each reading arrived behind the newest reading stored before it, in whole hours.
 
     Lateness is the running maximum of ``ts`` over lower ids minus the row's own
     ``ts``. The running maximum is computed without a global sort on one task:
-    ids are cut into fixed-size blocks; each block's maximum is combined into a
-    prefix maximum over the (small) block table, and inside a block a window
-    ordered by id finishes the job. A block holds at most ``block_size`` rows
-    because ids are unique.
+    ids are cut into blocks of ``block_size`` ids (at most that many rows, since
+    ids are unique) and blocks into groups of ``blocks_per_group``. The maximum
+    before a block combines the prefix maximum over earlier groups (one small row
+    per group) with a running maximum over earlier blocks of its own group; inside
+    a block, a window ordered by id finishes the job. No window ever holds more
+    than one block, one group of blocks, or the list of groups.
     """
     timed = df.where(F.col("ts").isNotNull()).select(
         "reading_id", "ts", F.floor(F.col("reading_id") / F.lit(block_size)).alias("block")
     )
-    block_max = timed.groupBy("block").agg(F.max("ts").alias("block_max"))
-    before_block = block_max.select(
-        "block",
-        F.max("block_max").over(
-            Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("prior_max"),
+    block_max = timed.groupBy("block").agg(F.max("ts").alias("block_max")).withColumn(
+        "grp", F.floor(F.col("block") / F.lit(blocks_per_group))
+    )
+    group_max = block_max.groupBy("grp").agg(F.max("block_max").alias("grp_max"))
+    before_group = group_max.select(
+        "grp",
+        F.max("grp_max").over(Window.orderBy("grp").rowsBetween(Window.unboundedPreceding, -1)).alias("prior_grp"),
+    )
+    before_block = (
+        block_max.withColumn(
+            "prior_in_grp",
+            F.max("block_max").over(
+                Window.partitionBy("grp").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+        )
+        .join(before_group, "grp", "left")
+        .select("block", F.greatest("prior_grp", "prior_in_grp").alias("prior_max"))
     )
     within = F.max("ts").over(
         Window.partitionBy("block").orderBy("reading_id").rowsBetween(Window.unboundedPreceding, -1)

@@ -124,3 +124,19 @@ def test_filter_options_and_status(readings, w):
 def test_band_boundaries(spark, value, band):
     df = spark.createDataFrame([(None if value is None else float(value),)], "aqi double")
     assert classify_aqi(df).first().band == band
+
+
+def test_lateness_blocks_agree_with_brute_force(spark, sf_dir):
+    from airlens import jobs
+    from airlens.operators.history import lateness_profile
+
+    readings = jobs.readings_table(spark, sf_dir)
+    rows = sorted((r.reading_id, r.ts) for r in readings.select("reading_id", "ts").collect() if r.ts is not None)
+    newest, counts = None, {}
+    for _, ts in rows:
+        late = 0 if newest is None else max(int((newest - ts).total_seconds() * 1_000_000), 0)
+        counts[late // 3_600_000_000] = counts.get(late // 3_600_000_000, 0) + 1
+        newest = ts if newest is None else max(newest, ts)
+    # Tiny blocks and groups force every level of the prefix maximum to take part.
+    got = {r.lateness_hours: r.n_readings for r in lateness_profile(readings, block_size=997, blocks_per_group=7).collect()}
+    assert got == counts
