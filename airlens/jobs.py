@@ -31,6 +31,7 @@ DEFAULT_HOURS = 24
 
 
 def readings_table(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
+    """The readings table; with ``since``, only rows after that instant are read."""
     return readings_source.read_readings(spark, f"{tables_dir}/mediciones.parquet", since=since)
 
 
@@ -84,59 +85,73 @@ def future_dated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- dashboard panels ------------------------------------------------------
 
 def headline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: mean and max AQI with the mean's band, readings, distinct cities and states."""
     return aggregates.headline_metrics(_filtered(spark, tables_dir))
 
 
 def state_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state over the window: count, mean, max and min of valid AQI, worst mean first."""
     return aggregates.state_summary(_window(spark, tables_dir))
 
 
 def pollutant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pollutant over the window: count, mean and max of valid AQI, in name order."""
     return aggregates.pollutant_summary(_window(spark, tables_dir))
 
 
 def hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC clock hour and pollutant: mean AQI and readings, the trend chart's data."""
     return aggregates.hourly_series(_window(spark, tables_dir))
 
 
 def threshold_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly series tagged with the highest guide level (50, 100, 150) each mean exceeds."""
     return bands.threshold_levels(aggregates.hourly_series(_window(spark, tables_dir)))
 
 
 def city_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, the newest non-null value of every column, with the band of that AQI: the map."""
     return aggregates.city_snapshot(_filtered(spark, tables_dir))
 
 
 def latest_per_city_pollutant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and pollutant, the newest reading taken whole, with its band."""
     return aggregates.latest_per_city_pollutant(_filtered(spark, tables_dir))
 
 
 def aqi_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of valid AQI in 30 equal-width bins from the least value."""
     return aggregates.aqi_histogram(_filtered(spark, tables_dir))
 
 
 def category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and share of each stored category, largest first."""
     return aggregates.category_share(_filtered(spark, tables_dir))
 
 
 def hour_of_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per UTC hour of day, days merged."""
     return aggregates.hour_of_day_counts(_filtered(spark, tables_dir))
 
 
 def pollutant_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pollutant: mean AQI with band, readings and last seen, newest first."""
     return aggregates.pollutant_profile(_filtered(spark, tables_dir))
 
 
 def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct states and pollutants of the last 48 hours: the filter choices."""
     since = hours_before(DEFAULT_AS_OF, 48)
     return aggregates.filter_options(readings_table(spark, tables_dir, since=since), DEFAULT_AS_OF, 48)
 
 
 def series_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct pollutants left after the filters: the trend chart's choices."""
     return aggregates.series_options(_filtered(spark, tables_dir))
 
 
 def window_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows before and after the filters and whether there is data, a match, or neither."""
     return aggregates.window_status(_window(spark, tables_dir))
 
 
@@ -146,43 +161,52 @@ def top_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten cities with the highest mean AQI, with each mean's band emoji."""
     return rankings.top_cities(_filtered(spark, tables_dir))
 
 
 def recent_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty newest readings, time to the minute, with band emoji."""
     return rankings.recent_readings(_filtered(spark, tables_dir))
 
 
 # --- wider analytics over the readings -------------------------------------
 
 def band_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state, readings and share in each band computed from AQI."""
     return aggregates.band_share_by_state(_window(spark, tables_dir))
 
 
 def category_band_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each stored category goes with each computed band, over all readings."""
     return aggregates.category_band_crosstab(readings_table(spark, tables_dir))
 
 
 def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean AQI per UTC hour of day and pollutant over all readings."""
     return aggregates.hour_of_day_profile(readings_table(spark, tables_dir))
 
 
 def window_presets_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State summaries for the 1, 3, 6, 12, 24 and 48-hour windows at once."""
     since = hours_before(DEFAULT_AS_OF, max(aggregates.WINDOW_PRESETS))
     return aggregates.window_presets_summary(readings_table(spark, tables_dir, since=since), DEFAULT_AS_OF)
 
 
 def top_cities_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every state, its ten cities with the highest mean AQI."""
     return rankings.top_cities_per_state(_window(spark, tables_dir))
 
 
 def daily_state_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each UTC day, the ten states with the highest mean AQI."""
     return rankings.daily_state_ranking(readings_table(spark, tables_dir))
 
 
 # --- landing feed ----------------------------------------------------------
 
 def feed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw landing rows, every field as text."""
     return feed_source.read_feed(spark, f"{tables_dir}/mediciones_feed.parquet")
 
 
@@ -201,6 +225,7 @@ def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file and numeric or time field: rows, missing and unreadable values."""
     return feed_source.landing_parse_audit(feed_table(spark, tables_dir))
 
 
@@ -216,38 +241,47 @@ def merge_feed_into_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- history, audits and estimates -----------------------------------------
 
 def city_trailing_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every city and whole hour, readings, mean and max AQI over the 24 hours ending then."""
     return history.city_trailing_24h(readings_table(spark, tables_dir))
 
 
 def headline_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unfiltered headline metrics at every whole hour over the 24 hours ending then."""
     return history.headline_history(readings_table(spark, tables_dir))
 
 
 def pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive hours in which a city's hourly mean AQI stays above 100."""
     return history.pollution_episodes(readings_table(spark, tables_dir))
 
 
 def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many whole hours readings arrive behind the newest reading stored before them."""
     return history.lateness_profile(readings_table(spark, tables_dir))
 
 
 def resent_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings delivered more than once under different ids, with all their ids."""
     return quality.resent_readings(readings_table(spark, tables_dir))
 
 
 def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names stored in several spellings differing only by case, outer spaces or Unicode form."""
     return quality.name_variants(readings_table(spark, tables_dir))
 
 
 def headline_by_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline metrics for every state and pollutant filter choice, 'all' included."""
     return aggregates.headline_by_filter(_window(spark, tables_dir))
 
 
 def headline_metrics_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline metrics with HyperLogLog estimates of distinct cities and states."""
     return aggregates.headline_metrics_approx(_filtered(spark, tables_dir))
 
 
 def aqi_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate AQI percentiles (50, 90, 99) per pollutant over the window."""
     return aggregates.aqi_quantiles_approx(_window(spark, tables_dir))
 
 
@@ -274,30 +308,35 @@ def _await(query) -> None:
 
 
 def stream_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly series kept up to date by a stream with 48 hours of lateness; read back."""
     out = storage.new_output_dir(spark, "stream_hourly_series")
     _await(stream_jobs.run_hourly_series(_readings_stream(spark, tables_dir), out))
     return stream_jobs.hourly_series_result(spark, out)
 
 
 def stream_pollution_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City hours with mean AQI above 100, raised by a stream; the settled list, read back."""
     out = storage.new_output_dir(spark, "stream_pollution_alerts")
     _await(stream_jobs.run_pollution_alerts(_readings_stream(spark, tables_dir), out))
     return stream_jobs.pollution_alerts_result(spark, out)
 
 
 def stream_headline_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline metrics over all readings kept by a stream; read back."""
     out = storage.new_output_dir(spark, "stream_headline")
     _await(stream_jobs.run_headline(_readings_stream(spark, tables_dir), out))
     return stream_jobs.headline_result(spark, out)
 
 
 def stream_city_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The map panel from a stream of per-city latest values, read for the default window."""
     out = storage.new_output_dir(spark, "stream_city_snapshot")
     _await(stream_jobs.run_city_state(_readings_stream(spark, tables_dir), out))
     return stream_jobs.city_snapshot_result(spark, out, DEFAULT_AS_OF, DEFAULT_HOURS)
 
 
 def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing rows parsed by a stream into a day-partitioned table; read back."""
     out = storage.new_output_dir(spark, "stream_ingest_feed")
     feed = stream_sources.feed_stream(spark, tables_dir, file_glob="mediciones_feed.parquet")
     _await(stream_jobs.run_ingest_feed(feed, out))
@@ -305,6 +344,7 @@ def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def requests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's request log."""
     return spark.read.parquet(f"{tables_dir}/panel_requests.parquet")
 
 
