@@ -34,14 +34,17 @@ def _band_part(value: Column, part: int) -> Column:
 
 
 def band_label(value: Column) -> Column:
+    """The band label of a value."""
     return _band_part(value, 0)
 
 
 def band_color(value: Column) -> Column:
+    """The band colour of a value."""
     return _band_part(value, 1)
 
 
 def band_emoji(value: Column) -> Column:
+    """The band emoji of a value."""
     return _band_part(value, 2)
 
 

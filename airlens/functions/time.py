@@ -28,6 +28,7 @@ def to_utc_datetime(value) -> datetime:
 
 
 def epoch_micros(value) -> int:
+    """Microseconds since the epoch of an instant."""
     dt = to_utc_datetime(value)
     delta = dt - datetime(1970, 1, 1, tzinfo=timezone.utc)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
@@ -39,6 +40,7 @@ def instant(value) -> Column:
 
 
 def hours_before(value, hours: int) -> datetime:
+    """The instant ``hours`` hours before ``value``."""
     return to_utc_datetime(value) - timedelta(hours=hours)
 
 

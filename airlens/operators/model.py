@@ -25,6 +25,7 @@ FEATURE_COLUMNS = [f"lag_{k}" for k in LAGS] + ["hour_of_day"]
 
 
 def hourly_features(df: DataFrame) -> DataFrame:
+    """Hourly mean AQI per (city, pollutant) with lagged means and the hour of day as features."""
     hourly = (
         df.where(
             F.col("ts").isNotNull() & F.col("city").isNotNull() & F.col("pollutant").isNotNull()
@@ -46,6 +47,7 @@ def hourly_features(df: DataFrame) -> DataFrame:
 
 
 def build_pipeline(max_iter: int = 25, max_depth: int = 5, seed: int = 7) -> Pipeline:
+    """Pollutant encoding, feature assembly and a gradient-boosted regressor."""
     return Pipeline(
         stages=[
             StringIndexer(inputCol="pollutant", outputCol="pollutant_idx", handleInvalid="keep"),

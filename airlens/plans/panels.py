@@ -67,6 +67,7 @@ def snapshot_key(as_of, hours: int, state=None, pollutant=None, series_pollutant
 
 
 def panel_path(root: str, panel: str, key: str) -> str:
+    """The folder of one panel of one snapshot."""
     return f"{root}/{panel}/snapshot={key}"
 
 

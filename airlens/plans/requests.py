@@ -83,6 +83,7 @@ def _stats(df: DataFrame, *keys) -> DataFrame:
 
 
 def panels_for_requests(requests: DataFrame, readings: DataFrame, default_hours: int = 24) -> DataFrame:
+    """One row per logged request: status, window and filtered row counts, and headline metrics at its instant."""
     reqs = normalise_requests(requests, default_hours)
     valid = reqs.where(F.col("hours") >= 1).select(
         "request_id", "as_of", "state_filter", "pollutant_filter",

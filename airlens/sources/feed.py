@@ -32,6 +32,7 @@ def _matches(c: Column, pattern: str) -> Column:
 
 
 def parse_id(c: Column) -> Column:
+    """A reading id from text, or null."""
     return F.when(_matches(c, ID_PATTERN), F.regexp_extract(c, ID_PATTERN, 1).try_cast("bigint"))
 
 
@@ -57,6 +58,7 @@ def parse_aqi(c: Column) -> Column:
 
 
 def parse_coord(c: Column) -> Column:
+    """A coordinate from text with '.' as the decimal mark, or null."""
     return F.when(_matches(c, COORD_PATTERN), F.regexp_extract(c, COORD_PATTERN, 1).try_cast("double"))
 
 
@@ -85,6 +87,7 @@ def parse_feed(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, path: str, format: str = "parquet", **options) -> DataFrame:
+    """Read landing rows as stored, every field as text."""
     return spark.read.format(format).options(**options).load(path)
 
 

@@ -24,6 +24,7 @@ class ReadingsSchemaError(ValueError):
 
 
 def check_source_schema(schema: T.StructType) -> None:
+    """Raise if a declared column is missing or stored in a type that cannot be read as declared."""
     fields = {f.name: f.dataType for f in schema.fields}
     problems = []
     for target in READINGS_SCHEMA.fields:

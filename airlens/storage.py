@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder; an error if none is set."""
     root = None
     try:
         root = spark.sparkContext.getCheckpointDir()

@@ -60,6 +60,7 @@ def compact(spark: SparkSession, root: str, keys: list[str], upto: int) -> None:
 
 
 def changelog_writer(root: str, keys: list[str] | None = None, compact_every: int | None = None):
+    """A foreachBatch function writing each batch to its own folder, compacting every few batches."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
         if compact_every and keys is not None and batch_id > 0 and batch_id % compact_every == 0:

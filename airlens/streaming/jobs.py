@@ -20,6 +20,7 @@ COMPACT_EVERY = 50
 
 
 def run_hourly_series(stream: DataFrame, out: str, trigger: dict | None = None, compact_every: int = COMPACT_EVERY, **kw):
+    """Start the incremental hourly series; changes go to ``out/changes``."""
     return run_update_query(
         agg.stream_hourly_series(stream, **kw), f"{out}/changes", f"{out}/checkpoint", trigger,
         keys=["hour_start", "pollutant"], compact_every=compact_every,
@@ -27,6 +28,7 @@ def run_hourly_series(stream: DataFrame, out: str, trigger: dict | None = None,
 
 
 def hourly_series_result(spark: SparkSession, out: str) -> DataFrame:
+    """The hourly series as the stream currently holds it."""
     return current_state(spark, f"{out}/changes", ["hour_start", "pollutant"]).select(
         "hour_start", "pollutant", "avg_aqi", "n_readings"
     )
@@ -62,6 +64,7 @@ def pollution_alerts_result(spark: SparkSession, out: str, threshold: float = 10
 
 
 def run_headline(stream: DataFrame, out: str, trigger: dict | None = None, compact_every: int = COMPACT_EVERY):
+    """Start the incremental headline metrics."""
     return run_update_query(
         agg.stream_headline(stream), f"{out}/changes", f"{out}/checkpoint", trigger,
         keys=[], compact_every=compact_every,
@@ -69,6 +72,7 @@ def run_headline(stream: DataFrame, out: str, trigger: dict | None = None, compa
 
 
 def headline_result(spark: SparkSession, out: str) -> DataFrame:
+    """The one-row headline as the stream currently holds it."""
     return current_state(spark, f"{out}/changes", [])
 
 
@@ -76,6 +80,7 @@ def run_city_state(
     stream: DataFrame, out: str, state=None, pollutant=None, trigger: dict | None = None,
     compact_every: int = COMPACT_EVERY,
 ):
+    """Start the per-city latest-value stream, optionally filtered by state and pollutant."""
     return run_update_query(
         agg.stream_city_snapshot(stream, state, pollutant), f"{out}/changes", f"{out}/checkpoint", trigger,
         keys=["city"], compact_every=compact_every,
@@ -83,6 +88,7 @@ def run_city_state(
 
 
 def city_snapshot_result(spark: SparkSession, out: str, as_of, hours: int = 24) -> DataFrame:
+    """The map panel for a window, read from the per-city state."""
     return agg.city_snapshot_from_state(current_state(spark, f"{out}/changes", ["city"]), as_of, hours)
 
 
@@ -101,4 +107,5 @@ def run_ingest_feed(feed: DataFrame, out: str, trigger: dict | None = None):
 
 
 def ingest_feed_result(spark: SparkSession, out: str) -> DataFrame:
+    """The typed readings the ingestion stream has committed."""
     return spark.read.parquet(f"{out}/table").drop("day")
