@@ -32,3 +32,15 @@ def test_quantile_ranks_within_tolerance(spark, sf_dir):
         hi = bisect.bisect_right(vals, r.value)
         target = r.q * n
         assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_stream_headline_over_whole_table(spark, sf_dir):
+    got = jobs.stream_headline_approx(spark, sf_dir).first()
+    exact = jobs.readings_table(spark, sf_dir).agg(
+        F.avg("aqi").alias("avg_aqi"), F.max("aqi").alias("max_aqi"), F.count(F.lit(1)).alias("n_readings"),
+        F.count_distinct("city").alias("n_cities"), F.count_distinct("state").alias("n_states"),
+    ).first()
+    assert abs(got.avg_aqi - exact.avg_aqi) < 1e-9
+    assert (got.max_aqi, got.n_readings) == (exact.max_aqi, exact.n_readings)
+    for col in ("n_cities", "n_states"):
+        assert abs(got[col] - exact[col]) <= 0.05 * exact[col]
