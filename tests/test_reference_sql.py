@@ -40,3 +40,22 @@ def test_odd_merge_picks_an_allowed_winner(spark, data_root):
     for row in got:
         if row[0] is not None:
             assert row in allowed[row[0]], row
+
+
+@pytest.mark.parametrize("state,pollutant", [("CA", "PM2.5"), ("ZZ", None), ("ca", None), (None, "pm2.5")])
+def test_filters_are_exact_equality(spark, sf_dir, state, pollutant):
+    from airlens.operators import aggregates, window
+
+    cond = []
+    if state is not None:
+        cond.append(f"state = '{state}'")
+    if pollutant is not None:
+        cond.append(f"pollutant = '{pollutant}'")
+    sql = reference_sql("trailing_window") + " AND " + " AND ".join(cond)
+    w = jobs.trailing_window(spark, sf_dir)
+    assert_same(window.filter_readings(w, state, pollutant), sf_dir, sql)
+    status = aggregates.window_status(w, state, pollutant).first()
+    n_window = w.count()
+    n_match = window.filter_readings(w, state, pollutant).count()
+    assert (status.window_rows, status.filtered_rows) == (n_window, n_match)
+    assert status.status == ("no_match" if n_match == 0 else "ok")
