@@ -74,24 +74,26 @@ def hourly_series(w: DataFrame, pollutant: str | None = None) -> DataFrame:
     )
 
 
-def _latest_non_null(column: str):
-    """The value of ``column`` from the latest row where it is non-null (ts, then id)."""
-    order = F.when(F.col(column).isNotNull(), F.struct("ts", "reading_id"))
-    return F.max_by(F.col(column), order).alias(column)
+def latest_non_null(column: str):
+    """(ts, reading_id, value) of the latest row where ``column`` is non-null; combines by ``max``."""
+    return F.max(
+        F.when(F.col(column).isNotNull(), F.struct("ts", "reading_id", F.col(column).alias("value")))
+    ).alias(column)
 
 
 def city_snapshot(f: DataFrame) -> DataFrame:
     """Per non-null city: each column's newest non-null value, then the band of that AQI.
 
     One output row can mix readings, as the map shows the latest known value of
-    every field. ``max_by`` aggregates partially before the shuffle, so a city
-    holding a large share of the rows does not pile onto one task.
+    every field. Each column keeps the maximum (ts, id, value) struct, a partial
+    aggregate combined before the shuffle, so a city holding a large share of the
+    rows does not pile onto one task.
     """
     snap = (
         f.where(F.col("city").isNotNull() & F.col("ts").isNotNull())
         .groupBy("city")
-        .agg(*[_latest_non_null(c) for c in READING_FIELDS])
-        .select("city", *READING_FIELDS)
+        .agg(*[latest_non_null(c) for c in READING_FIELDS])
+        .select("city", *[F.col(f"{c}.value").alias(c) for c in READING_FIELDS])
     )
     return with_band(snap, "aqi").orderBy("city")
 

@@ -25,7 +25,7 @@ from airlens.functions.time import (
     MICROS_PER_HOUR, epoch_micros, hour_ceiling, hour_of_day, hour_start, instant, to_utc_datetime,
     utc_minute_label,
 )
-from airlens.operators.aggregates import READING_FIELDS
+from airlens.operators.aggregates import READING_FIELDS, latest_non_null
 from airlens.operators.window import filter_predicate
 from airlens.plans.panels import PANEL_NAMES
 
@@ -69,11 +69,6 @@ def _top_per_key(df: DataFrame, k: int, *order, keys=(KEY,)) -> DataFrame:
     return df.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
 
 
-def _latest(c: str) -> F.Column:
-    """Latest (ts, id) of the rows where ``c`` is non-null, with that value; combines by max."""
-    return F.max(F.when(F.col(c).isNotNull(), F.struct("ts", "reading_id", F.col(c).alias("value")))).alias(c)
-
-
 def keyed_panels(
     rows: DataFrame, grid: DataFrame, start, end, hours: int,
     state=None, pollutant=None, series_pollutant=None,
@@ -116,7 +111,7 @@ def keyed_panels(
     )
     p["headline_metrics"] = with_band(head, "avg_aqi")
 
-    latest = fk.where(F.col("city").isNotNull()).groupBy("bucket", "city").agg(*[_latest(c) for c in READING_FIELDS])
+    latest = fk.where(F.col("city").isNotNull()).groupBy("bucket", "city").agg(*[latest_non_null(c) for c in READING_FIELDS])
     snap = over_span(latest).groupBy(KEY, "city").agg(*[F.max(c).alias(c) for c in READING_FIELDS])
     p["city_snapshot"] = with_band(snap.select(KEY, "city", *[F.col(f"{c}.value").alias(c) for c in READING_FIELDS]), "aqi")
 

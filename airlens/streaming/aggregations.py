@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions.bands import with_band
 from airlens.functions.time import hours_before, instant
+from airlens.operators.aggregates import latest_non_null
 
 DEFAULT_LATENESS = "48 hours"
 SNAPSHOT_COLUMNS = ["reading_id", "ts", "state", "lat", "lon", "pollutant", "aqi", "category"]
@@ -68,11 +69,7 @@ def stream_city_snapshot(stream: DataFrame, state: str | None = None, pollutant:
         s = s.where(F.col("state") == F.lit(state))
     if pollutant is not None:
         s = s.where(F.col("pollutant") == F.lit(pollutant))
-    latest = [
-        F.max(F.when(F.col(c).isNotNull(), F.struct("ts", "reading_id", F.col(c).alias("value")))).alias(c)
-        for c in SNAPSHOT_COLUMNS
-    ]
-    return s.groupBy("city").agg(*latest)
+    return s.groupBy("city").agg(*[latest_non_null(c) for c in SNAPSHOT_COLUMNS])
 
 
 def city_snapshot_from_state(state: DataFrame, as_of, hours: int = 24) -> DataFrame:
