@@ -8,7 +8,8 @@ other settings come from the usual Spark configuration (spark-defaults.conf or
 PYSPARK_SUBMIT_ARGS).
 
 The job reads the tables folder and its result is written to the output path in
-the chosen format (Parquet by default), replacing what was there.
+the chosen format (Parquet by default); an existing output is an error unless
+``--mode overwrite`` (or append/ignore) is given.
 """
 
 from __future__ import annotations
@@ -38,6 +39,10 @@ def main(argv=None) -> int:
     parser.add_argument("tables_dir", nargs="?", help="folder holding mediciones.parquet and the other tables")
     parser.add_argument("output", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
+    parser.add_argument(
+        "--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append", "ignore"],
+        help="what to do if the output exists (default: fail)",
+    )
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -51,7 +56,7 @@ def main(argv=None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; use --list")
     spark = SparkSession.builder.appName(f"airlens-{args.job}").getOrCreate()
-    registry[args.job](spark, args.tables_dir).write.mode("overwrite").format(args.format).save(args.output)
+    registry[args.job](spark, args.tables_dir).write.mode(args.mode).format(args.format).save(args.output)
     return 0
 
 

@@ -220,7 +220,7 @@ def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine landing rows with an unreadable id or time; returns the quarantine table."""
     out = storage.new_output_dir(spark, "feed_rejects")
-    feed_source.feed_rejects(feed_table(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    feed_source.feed_rejects(feed_table(spark, tables_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -72,9 +72,13 @@ def _scores(predictions: DataFrame, prediction_col: str) -> dict:
     return {m: float(ev.setMetricName(m).evaluate(predictions)) for m in ("rmse", "mae", "r2")}
 
 
-def train_aqi_model(df: DataFrame, model_path: str | None = None, holdout_fraction: float = 0.2, **params):
+def train_aqi_model(
+    df: DataFrame, model_path: str | None = None, holdout_fraction: float = 0.2, overwrite: bool = False, **params
+):
     """Fit on the early span, score on the held-out late span; save the model if a path is given.
 
+    An existing model at ``model_path`` is an error unless ``overwrite`` is set.
+
     Returns (model, metrics DataFrame with one row per (model, split)).
     """
     features = hourly_features(df).cache()
@@ -91,7 +95,8 @@ def train_aqi_model(df: DataFrame, model_path: str | None = None, holdout_fracti
                     rows.append((name, split, n, s["rmse"], s["mae"], s["r2"]))
             scored.unpersist()
         if model_path:
-            model.write().overwrite().save(model_path)
+            writer = model.write()
+            (writer.overwrite() if overwrite else writer).save(model_path)
     finally:
         features.unpersist()
     metrics = df.sparkSession.createDataFrame(

@@ -91,8 +91,11 @@ def read_feed(spark: SparkSession, path: str, format: str = "parquet", **options
     return spark.read.format(format).options(**options).load(path)
 
 
-def write_typed_readings(parsed: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write typed rows as a table partitioned by the UTC date of ts (null ts in its own partition)."""
+def write_typed_readings(parsed: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write typed rows as a table partitioned by the UTC date of ts (null ts in its own partition).
+
+    An existing table at ``path`` is an error unless ``mode`` says otherwise.
+    """
     # Adaptive execution sizes the write tasks per day: few files, none huge.
     (
         parsed.withColumn("day", utc_date(F.col("ts")))

@@ -85,8 +85,11 @@ def read_readings(
     return project_readings(raw)
 
 
-def write_readings_table(readings: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write readings under their source names, partitioned by the UTC date of the time."""
+def write_readings_table(readings: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write readings under their source names, partitioned by the UTC date of the time.
+
+    An existing table at ``path`` is an error unless ``mode`` says otherwise.
+    """
     (
         to_source_names(readings)
         .withColumn(PARTITION_COLUMN, utc_date(F.col("fecha")))

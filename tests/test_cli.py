@@ -18,3 +18,13 @@ def test_runs_a_job(spark, sf_dir, scratch_dir):
     written = spark.read.parquet(out)
     assert written.columns == ["state", "n_readings", "avg_aqi", "max_aqi", "min_aqi"]
     assert written.count() == 10
+
+
+def test_refuses_to_replace_an_existing_output(spark, sf_dir, scratch_dir):
+    import pytest
+
+    out = os.path.join(scratch_dir, "top_states")
+    assert main(["top_states", sf_dir, out]) == 0
+    with pytest.raises(Exception):
+        main(["top_states", sf_dir, out])
+    assert main(["top_states", sf_dir, out, "--mode", "overwrite"]) == 0
