@@ -318,6 +318,7 @@ def stream_pollution_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City hours with mean AQI above 100, raised by a stream; the settled list, read back."""
     out = storage.new_output_dir(spark, "stream_pollution_alerts")
     _await(stream_jobs.run_pollution_alerts(_readings_stream(spark, tables_dir), out))
+    _await(stream_jobs.run_completed_alerts(_readings_stream(spark, tables_dir), out))
     return stream_jobs.pollution_alerts_result(spark, out)
 
 

@@ -57,6 +57,29 @@ def run_pollution_alerts(
     )
 
 
+def run_completed_alerts(
+    stream: DataFrame, out: str, threshold: float = 100.0, trigger: dict | None = None,
+    lateness: str = agg.DEFAULT_LATENESS,
+):
+    """Append an alert once its hour is complete: the watermark has passed the hour's end,
+    so no later row can change its mean. The file sink commits each batch exactly once."""
+    hourly = agg.stream_city_hourly(stream, lateness)
+    return (
+        agg.alerts_from_state(hourly, threshold)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{out}/completed")
+        .option("checkpointLocation", f"{out}/completed_checkpoint")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def completed_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The alerts appended so far for completed hours."""
+    return spark.read.parquet(f"{out}/completed")
+
+
 def pollution_alerts_result(spark: SparkSession, out: str, threshold: float = 100.0) -> DataFrame:
     """The settled alert list: each city hour's latest mean, kept when above the threshold."""
     state = current_state(spark, f"{out}/changes", ["city", "hour_start"])

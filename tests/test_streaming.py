@@ -1,5 +1,6 @@
 """Streams replayed from files out of order, stopped and restarted, equal the batch results."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -112,3 +113,19 @@ def test_compacted_state_equals_full_log(spark, scratch_dir):
     got = stream_jobs.city_snapshot_result(spark, out, AS_OF, 24)
     batch = aggregates.city_snapshot(trailing_window(project_readings(edge_source_frame(spark)), AS_OF, 24))
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in batch.collect()]
+
+
+def test_completed_alerts_are_appended_once_hours_close(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "incoming")
+    out = os.path.join(scratch_dir, "out")
+    for n, ids in enumerate(FILES, start=1):
+        _stage(spark, src, n, ids)
+        for _ in range(2):
+            q = stream_jobs.run_completed_alerts(readings_stream(spark, src, max_files_per_trigger=1), out, lateness="1 hour")
+            q.awaitTermination()
+            assert q.exception() is None
+    done = _rows(stream_jobs.completed_alerts(spark, out), ["city", "hour_start", "avg_aqi"])
+    # With a 1-hour allowance, hours ending at least an hour before the newest time seen are complete.
+    assert ("Austin", dt.datetime(2024, 1, 30, 0, 0), 275.0) in done
+    assert all(h <= dt.datetime(2024, 1, 30, 23, 0) for _, h, _ in done)
+    assert len(done) == len(set((c, h) for c, h, _ in done))
