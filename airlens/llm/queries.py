@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import language, line_dedup, mixing, near_duplicates, packing, private_data, vector_search
+from airlens.llm import fingerprints, language, line_dedup, mixing, near_duplicates, packing, private_data, vector_search
 from airlens.llm.tables import id_remainder, read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -60,3 +60,8 @@ def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = table.select(
         F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"))
     return vector_search.nearest_vectors(vectors, vectors.filter(F.col("id") % 50 == 0), k=5)
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and its edited text, and how alike they are."""
+    return fingerprints.compare_with_edits(read_table(spark, tables_dir, "documents"))
