@@ -76,7 +76,8 @@ def _drawn(draw: int, larger: int) -> Column:
 def _hashes(drawn: str) -> Column:
     """A short hash of the terms of each lexicon, comma-separated; nothing for a lexicon without any."""
 
-    members = F.transform(F.sequence(F.lit(0), F.lit(DRAWS * LEXICONS - 1)), lambda number: F.filter(drawn, lambda x: x["lexicon"] == number))
+    # the terms are handed to the inner function as its argument, which keeps Spark from computing them anew for each lexicon
+    members = F.transform(F.array_repeat(drawn, DRAWS * LEXICONS), lambda terms, number: F.filter(terms, lambda x: x["lexicon"] == number))
     code = lambda terms: F.when(F.size(terms) == 0, "").otherwise(F.lower(F.hex(F.shiftrightunsigned(F.xxhash64(terms), 48))))
     return F.array_join(F.transform(members, code), ",")
 
