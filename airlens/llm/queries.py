@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import fingerprints, language, line_dedup, mixing, near_duplicates, packing, private_data, vector_search
+from airlens.llm import fingerprints, language, line_dedup, mixing, near_duplicates, ngram_model, packing, private_data, repeated_bytes, vector_search
 from airlens.llm.tables import id_remainder, read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -65,3 +65,16 @@ def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and its edited text, and how alike they are."""
     return fingerprints.compare_with_edits(read_table(spark, tables_dir, "documents"))
+
+
+def remove_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occurred before."""
+    found = repeated_bytes.remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document under a model learned from six of seven."""
+    docs = read_table(spark, tables_dir, "documents")
+    scores = ngram_model.score_documents(docs, id_remainder(F.col("doc_id"), 7) != 2)
+    return scores.select(F.col("id").alias("doc_id"), (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
