@@ -9,7 +9,7 @@ runs share an anchor but differ are their strings compared one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,11 @@ LENGTH = 100
 ANCHOR = 36
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 LOW = np.uint64(0xFFFFFFFF)
-RUNS = "anchor long, run long, doc long, copy int, first long, last long, repeated boolean"
+#: ``shape``: 128 times the further starts of a run, plus the way from its first start to the anchor; below 0 if it is known to be repeated.
+RUNS = "anchor long, run int, doc long, copy int, first int, shape int"
+JUDGED = "doc long, copy int, first int, last int, anchor long, place int, repeated boolean"
+#: Strings of one run whose distances from the anchor differ by less than this are compared in one place.
+STRIDE = 16
 
 
 class Hashes:
@@ -41,7 +45,7 @@ class Hashes:
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of string starts that share an anchor: text number, first and last start in the text, anchor hash, hash of the whole run."""
+    """Runs of string starts that share an anchor: text number, first start in the text, shape, anchor hash, hash of the whole run."""
     inside = np.zeros(len(data) + 1, np.int64)
     long_enough = np.diff(offsets) >= LENGTH
     np.add.at(inside, offsets[:-1][long_enough], 1)
@@ -62,8 +66,8 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     begins = np.append(0, np.flatnonzero(np.diff(anchors)) + 1)
     first, last, anchor = places[begins], places[np.append(begins[1:], len(places)) - 1], anchors[begins]
     text = np.searchsorted(offsets, first, side="right") - 1
-    shape = mix64(((last - first) * 4096 + anchor - first).astype(np.uint64))
-    return text, first - offsets[text], last - offsets[text], hashes.of(anchor, anchor + ANCHOR), mix64(hashes.of(first, last + LENGTH) + shape)
+    shape = (last - first) * 128 + anchor - first
+    return text, first - offsets[text], shape, hashes.of(anchor, anchor + ANCHOR), mix64(hashes.of(first, last + LENGTH) + shape.astype(np.uint64))
 
 
 def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,36 +80,37 @@ def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen += len(offsets) - 1
         if not parts:
             continue
-        text, first, last, anchor, run = (np.concatenate(x) for x in zip(*parts, strict=True))
-        doc, copy = docs[text], copies[text]
-        order = np.lexsort((first, copy, doc, run))
+        text, first, shape, anchor, run = (np.concatenate(x) for x in zip(*parts, strict=True))
+        doc, copy, run = docs[text], copies[text], run.astype(np.uint32).view(np.int32)
+        order = np.lexsort((first, copy, doc, run, anchor))
         repeated = np.zeros(len(order), bool)
-        repeated[order[1:]] = run[order[1:]] == run[order[:-1]]
+        repeated[order[1:]] = (run[order[1:]] == run[order[:-1]]) & (anchor[order[1:]] == anchor[order[:-1]])
         # a repeated run needs no comparison: it is spread evenly instead of following its anchor
         anchor[repeated] = mix64(anchor[repeated] + doc[repeated].astype(np.uint64) * BASE)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor.view(np.int64)), pa.array(run.view(np.int64)), pa.array(doc), pa.array(copy), pa.array(first), pa.array(last), pa.array(repeated)],
-            names=["anchor", "run", "doc", "copy", "first", "last", "repeated"])
+        shape[repeated] = -1 - shape[repeated]
+        columns = (anchor.view(np.int64), run, doc, copy, first.astype(np.int32), shape.astype(np.int32))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["anchor", "run", "doc", "copy", "first", "shape"])
 
 
 def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From runs sorted by anchor, run and place: the repeated ones, and those whose anchor also stands in another run (``repeated`` false)."""
-    names = ["anchor", "run", "doc", "copy", "first", "last", "repeated"]
+    names = ["anchor", "run", "doc", "copy", "first", "shape"]
     kept = None
 
     def judged(x: dict[str, np.ndarray]) -> pa.RecordBatch:
-        again = x["repeated"]
+        again = x["shape"] < 0
+        shape = np.where(again, -1 - x["shape"], x["shape"])
         new_anchor, new_run = np.ones(len(again), bool), np.ones(len(again), bool)
         new_anchor[1:] = x["anchor"][1:] != x["anchor"][:-1]
         new_run[1:] = new_anchor[1:] | (x["run"][1:] != x["run"][:-1])
-        group = np.cumsum(new_anchor) - 1
-        several = np.bincount(group, new_run & ~again)[group] > 1
+        several = np.bincount(np.cumsum(new_anchor) - 1, new_run)[np.cumsum(new_anchor) - 1] > 1
         repeated = again | ~new_run
         out = repeated | several
-        return pa.RecordBatch.from_arrays([pa.array(v[out]) for v in (x["doc"], x["copy"], x["first"], x["last"], repeated)], names=names[2:])
+        columns = (x["doc"], x["copy"], x["first"], x["first"] + shape // 128, x["anchor"], x["first"] + shape % 128, repeated)
+        return pa.RecordBatch.from_arrays([pa.array(v[out]) for v in columns], names=["doc", "copy", "first", "last", "anchor", "place", "repeated"])
 
     for batch in batches:
-        x = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in names}
+        x = {n: batch.column(n).to_numpy() for n in names}
         if kept is not None:
             x = {n: np.concatenate([kept[n], x[n]]) for n in names}
         if not len(x["anchor"]):
@@ -119,22 +124,46 @@ def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield judged(kept)
 
 
-def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two hashes, together 128 bits, of every string that starts in the given runs."""
-    for batch in batches:
-        docs, copies, runs, seen = batch.column("doc").to_numpy(), batch.column("copy").to_numpy(), batch.column("runs").to_pylist(), 0
-        for data, offsets in text_chunks(batch.column("text")):
-            hashes = Hashes(data)
-            count = len(offsets) - 1
-            starts = [np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs[seen + i]]) for i in range(count)]
-            text = np.repeat(np.arange(count), [len(s) for s in starts])
-            start = np.concatenate(starts)
-            at = offsets[text] + start
-            half = LENGTH // 2
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.of(at, at + half).view(np.int64)), pa.array(hashes.of(at + half, at + LENGTH).view(np.int64)),
-                 pa.array(docs[seen + text]), pa.array(copies[seen + text]), pa.array(start)], names=["left", "right", "doc", "copy", "start"])
-            seen += count
+def string_hashes(n_groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Hashes of all strings of the given runs. Equal strings lie equally far from equal anchors and so meet in one group."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, copies, runs, seen = batch.column("doc").to_pylist(), batch.column("copy").to_pylist(), batch.column("runs").to_pylist(), 0
+            rows = []
+            for data, offsets in text_chunks(batch.column("text")):
+                hashes = Hashes(data)
+                for i, offset in enumerate(offsets[:-1], seen):
+                    for r in runs[i]:
+                        starts = np.arange(r["first"], r["last"] + 1)
+                        found = hashes.of(starts + offset, starts + offset + LENGTH)
+                        strides = (r["place"] - starts) // STRIDE
+                        for stride in range(strides[-1], strides[0] + 1):
+                            own = np.flatnonzero(strides == stride)
+                            group = (r["anchor"] // 8 + stride * 0x9E3779B1) % n_groups
+                            rows.append((group, docs[i], copies[i], int(starts[own[0]]), found[own].tobytes()))
+                seen += len(offsets) - 1
+            columns = zip(*rows, strict=True) if rows else [[]] * 5
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["group", "doc", "copy", "first", "hashes"])
+
+    return run
+
+
+def repeated_strings(group: pa.Table) -> pa.Table:
+    """The starts of all strings of a group that occurred before, as runs."""
+    hashes = [np.frombuffer(x, np.uint64) for x in group.column("hashes").to_pylist()]
+    lengths = np.array([len(x) for x in hashes])
+    doc, copy, first = (np.repeat(group.column(n).to_numpy(), lengths) for n in ("doc", "copy", "first"))
+    start = first + np.arange(len(first)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    found = np.concatenate(hashes)
+    order = np.lexsort((start, copy, doc, found))
+    again = np.zeros(len(order), bool)
+    again[order[1:]] = found[order[1:]] == found[order[:-1]]
+    doc, copy, start = doc[again], copy[again], start[again]
+    breaks = np.flatnonzero((np.diff(start) != 1) | (np.diff(doc) != 0) | (np.diff(copy) != 0))
+    begins, ends = (np.append(0, breaks + 1), np.append(breaks, len(start) - 1)) if len(start) else (np.zeros(0, int),) * 2
+    return pa.table({"doc": doc[begins], "copy": copy[begins], "first": start[begins].astype(np.int32), "last": start[ends].astype(np.int32)})
 
 
 def cut_spans(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -162,21 +191,22 @@ def remove_repeated_bytes(documents: DataFrame, text: str = "text", key: str = "
     documents and are judged on the input. A null text is empty; shorter texts stay
     whole. Null ids come first. Rows of equal id and text are one document and lose the same bytes.
     """
-    place = F.coalesce(F.col(key).cast("long"), F.lit(-(2**63)))
-    rows = documents.select(F.col(key).alias("id"), place.alias("doc"), F.hash(text).alias("copy"), F.col(text).alias("text"))
-    long_texts = rows.filter(F.octet_length("text") >= LENGTH).select("doc", "copy", "text")
-    runs = long_texts.mapInArrow(find_runs, RUNS).repartition("anchor").sortWithinPartitions("anchor", "run", "doc", "copy", "first")
-    judged = saved(runs.mapInArrow(compare_runs, "doc long, copy int, first long, last long, repeated boolean"), "runs")
-
-    asked = judged.filter("NOT repeated").groupBy(F.col("doc").alias("d"), F.col("copy").alias("c")).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    strings = long_texts.join(asked, (F.col("doc") == F.col("d")) & (F.col("copy") == F.col("c"))).select("doc", "copy", "text", "runs")
-    strings = saved(strings.mapInArrow(single_strings, "left long, right long, doc long, copy int, start long"), "strings")
-    where = F.struct("doc", "copy", "start")
-    firsts = strings.groupBy(F.col("left").alias("l"), F.col("right").alias("r")).agg(F.min(where).alias("origin"), F.max(where).alias("end")).filter("origin != end")
-    later = strings.join(firsts, (F.col("left") == F.col("l")) & (F.col("right") == F.col("r"))).filter(where != F.col("origin"))
-
-    spans = judged.filter("repeated").select("doc", "copy", "first", "last").union(later.select("doc", "copy", "start", "start"))
-    spans = spans.groupBy(F.col("doc").alias("d"), F.col("copy").alias("c")).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    nowhere = F.lit(-(2**63))
+    texts = documents.select(F.coalesce(F.col(key).cast("long"), nowhere).alias("doc"), F.hash(text).alias("copy"), F.col(text).alias("text"))
+    runs = texts.filter(F.octet_length("text") >= LENGTH).mapInArrow(find_runs, RUNS)
+    runs = runs.repartition("anchor").sortWithinPartitions("anchor", "run", "doc", "copy", "first")
+    judged = saved(runs.mapInArrow(compare_runs, JUDGED), "runs")
+
+    asked = judged.filter("NOT repeated")
+    n_groups = asked.count() // 2000 + 1
+    asked = asked.groupBy(F.col("doc").alias("d"), F.col("copy").alias("c")).agg(F.collect_list(F.struct("first", "last", "anchor", "place")).alias("runs"))
+    same = (F.col("doc") == F.col("d")) & (F.col("copy") == F.col("c"))
+    # Both joins deal out the same columns of the texts by the same key, so Spark shuffles the texts once.
+    strings = texts.join(asked, same).select("doc", "copy", "text", "runs").mapInArrow(
+        string_hashes(n_groups), "group long, doc long, copy int, first int, hashes binary")
+    later = strings.groupBy("group").applyInArrow(repeated_strings, "doc long, copy int, first int, last int")
+    spans = judged.filter("repeated").select("doc", "copy", "first", "last").union(later)
+    spans = spans.groupBy(F.col("doc").alias("d"), F.col("copy").alias("c")).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     cut = F.pandas_udf(cut_spans, "n_bytes long, n_removed long, n_spans long, kept binary")
-    joined = rows.join(spans, (F.col("doc") == F.col("d")) & (F.col("copy") == F.col("c")), "left")
-    return joined.select("id", cut("text", "spans").alias("cut")).select("id", "cut.*")
+    found = texts.join(spans, same, "left").select("doc", cut("text", "spans").alias("cut"))
+    return found.select(F.nullif("doc", nowhere).alias("id"), "cut.*")
