@@ -20,6 +20,8 @@ from airlens.llm.tables import BASE, mix64, saved, text_chunks, word_hashes
 
 WIDTH = 5
 SIMILARITY = 0.8
+#: Leaders that a band takes at once after the first pass.
+LATER_LEADERS = 16
 #: Minimum hashes in a band.
 ROWS = 4
 
@@ -148,7 +150,9 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
         else:
             here = here.withColumn("label", F.col("copy"))
         order = F.xxhash64("copy", "band", F.lit(turn))
-        leaders = here.groupBy(F.col("band").alias("led")).agg(F.min(F.struct(order, "copy", "label")).alias("leader"))
+        # once most texts have found their class, each band takes several leaders at a time, so that few passes remain
+        part = F.pmod(F.xxhash64("copy", F.lit(turn)), F.lit(1 if labels is None else LATER_LEADERS))
+        leaders = here.groupBy(F.col("band").alias("led"), part).agg(F.min(F.struct(order, "copy", "label")).alias("leader"))
         pairs = (here.join(leaders, F.col("band") == F.col("led")).filter(F.col("label") != F.col("leader.label"))
                  .select(F.least("copy", "leader.copy").alias("a"), F.greatest("copy", "leader.copy").alias("b")).distinct())
         left, right = (sets.select(F.col("copy").alias(f"of_{x}"), F.col("ngrams").alias(f"set_{x}")) for x in "ab")
