@@ -294,11 +294,12 @@ def snapshot_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- streams over the tables folder ----------------------------------------
-# Each job streams the table file(s) of the folder, runs until the available
-# input is processed, and returns what it wrote, read back.
+# Each job streams a whole table, stored as one file or as a folder of part files, runs until the available
+# input is processed, and returns what it wrote, read back. The paths are patterns, since
+# the plain path of a stream must be a folder.
 
 def _readings_stream(spark, tables_dir):
-    return stream_sources.readings_stream(spark, tables_dir, file_glob="mediciones.parquet")
+    return stream_sources.readings_stream(spark, f"{tables_dir}/mediciones.parque[t]")
 
 
 def _await(query) -> None:
@@ -339,7 +340,7 @@ def stream_city_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing rows parsed by a stream into a day-partitioned table; read back."""
     out = storage.new_output_dir(spark, "stream_ingest_feed")
-    feed = stream_sources.feed_stream(spark, tables_dir, file_glob="mediciones_feed.parquet")
+    feed = stream_sources.feed_stream(spark, f"{tables_dir}/mediciones_feed.parque[t]")
     _await(stream_jobs.run_ingest_feed(feed, out))
     return stream_jobs.ingest_feed_result(spark, out)
 

@@ -349,19 +349,22 @@ def city_trend(df: DataFrame, as_of, hours: int = 24) -> DataFrame:
 
     The current window is the dashboard's (``ts > as_of - hours``, no upper bound);
     the previous one is ``(as_of - 2*hours, as_of - hours]``. One scan of the two
-    windows with conditional aggregates; a city appears if it has rows in either.
+    windows with conditional aggregates; a city appears if it has rows in either. The
+    missing-value code -999 counts as a row, not in a mean. Cities that got worse most come first.
     """
     cut = instant(hours_before(as_of, hours))
     earlier = instant(hours_before(as_of, 2 * hours))
     rows = df.where((F.col("ts") > earlier) & F.col("city").isNotNull())
     now = F.col("ts") > cut
+    aqi = F.nullif("aqi", F.lit(-999))
     return (
         rows.groupBy("city")
         .agg(
-            F.avg(F.when(now, F.col("aqi"))).alias("avg_aqi_now"),
+            F.avg(F.when(now, aqi)).alias("avg_aqi_now"),
             F.count_if(now).alias("n_now"),
-            F.avg(F.when(~now, F.col("aqi"))).alias("avg_aqi_before"),
+            F.avg(F.when(~now, aqi)).alias("avg_aqi_before"),
             F.count_if(~now).alias("n_before"),
         )
         .withColumn("change", F.col("avg_aqi_now") - F.col("avg_aqi_before"))
+        .orderBy(F.desc_nulls_last("change"), "city")
     )

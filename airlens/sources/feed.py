@@ -17,7 +17,7 @@ ID_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 # YYYY-MM-DD, a space or T, HH:MM, optional :SS with optional fraction, optional Z or +HH:MM/-HH:MM.
 TS_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([01][0-9]|2[0-3]):([0-5][0-9])"
-    r"(?::([0-5][0-9])(?:\.([0-9]+))?)?(Z|[+-](?:0[0-9]|1[0-8]):[0-5][0-9])?$"
+    r"(?::([0-5][0-9])(?:\.([0-9]+))?)?(Z|[+-](?:0[0-9]|1[0-8]):[0-5][0-9])?\z"
 )
 # A signed whole or decimal number with '.' as the mark, surrounding white space allowed.
 AQI_PATTERN = r"^\s*([+-]?)([0-9]+)(?:\.[0-9]+)?\s*$"
