@@ -48,7 +48,7 @@ class WordEncoder:
             except KeyError:
                 if len(self.known) > REMEMBERED_WORDS:
                     self.known.clear()
-                new = list({*words} - self.known.keys())
+                new = [word for word in {*words} if word not in self.known]
                 for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
                     self.known[word] = np.array(code.ids, "<u4").tobytes()
                 yield b"".join(map(self.known.__getitem__, words))
