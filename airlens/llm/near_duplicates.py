@@ -2,7 +2,8 @@
 
 Each document's n-gram set is summarised by minimum hashes, cut into bands. Texts
 that share a band are candidates; they are compared with one leader of that band
-rather than with each other, on their full n-gram sets. Links join texts to
+rather than with each other. A 64-bit sketch rules out texts that merely share a
+passage, the rest are verified on their full n-gram sets. Links join texts to
 classes. Further passes with other leaders run until one finds nothing new.
 """
 
@@ -24,6 +25,7 @@ SIMILARITY = 0.8
 LATER_LEADERS = 16
 #: Minimum hashes in a band.
 ROWS = 4
+SKETCH_BITS = 64
 
 
 def bands_needed(similarity: float, recall: float, rows: int = ROWS) -> int:
@@ -31,6 +33,16 @@ def bands_needed(similarity: float, recall: float, rows: int = ROWS) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
 
 
+def most_differing_bits(similarity: float, recall: float, bits: int) -> int:
+    """The number of sketch bits in which a pair of ``similarity`` differs at most, with probability ``recall``."""
+    differs, likely = (1 - similarity) / 2, 0.0
+    for n in range(bits + 1):
+        likely += math.comb(bits, n) * differs**n * (1 - differs) ** (bits - n)
+        if likely >= recall:
+            return n
+    return bits
+
+
 def shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every ``width`` consecutive words of each text, and their n + 1 offsets; a shorter text is one n-gram."""
     words, bounds = word_hashes(data, offsets)
@@ -49,19 +61,22 @@ def shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndar
 
 
 def band_hashes(hashes: np.ndarray, offsets: np.ndarray, bands: int, rows: int = ROWS) -> np.ndarray:
-    """One row of band hashes for every text that has n-grams."""
+    """For every text that has n-grams: a sketch with one bit of each minimum hash (64 at most), then its band hashes."""
     starts = offsets[:-1][np.diff(offsets) > 0]
     factors = mix64(np.arange(1, 2 * bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
-    out = np.zeros((len(starts), bands), np.uint64)
+    out = np.zeros((len(starts), bands + 1), np.uint64)
     if len(starts):
         for i in range(bands * rows):
             least = np.minimum.reduceat(mix64(hashes * factors[2 * i] + factors[2 * i + 1]), starts)
-            out[:, i // rows] = mix64(out[:, i // rows] * BASE + least + np.uint64(i // rows))
+            band = i // rows + 1
+            out[:, band] = mix64(out[:, band] * BASE + least + np.uint64(band))
+            if i < SKETCH_BITS:
+                out[:, 0] |= (least & np.uint64(1)) << np.uint64(i)
     return out.view(np.int64)
 
 
 def bands_of(text: Column, width: int, bands: int) -> Column:
-    """An array of band hashes; empty for a text without words."""
+    """An array of the sketch and the band hashes; empty for a text without words."""
 
     @F.arrow_udf("array<long>")
     def hashed(texts: pa.Array) -> pa.Array:
@@ -69,7 +84,7 @@ def bands_of(text: Column, width: int, bands: int) -> Column:
         for data, offsets in text_chunks(texts):
             hashes, bounds = shingles(data, offsets, width)
             values = band_hashes(hashes, bounds, bands)
-            ends = np.append(0, np.cumsum((np.diff(bounds) > 0) * bands))
+            ends = np.append(0, np.cumsum((np.diff(bounds) > 0) * (bands + 1)))
             parts.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.ravel())))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
@@ -132,9 +147,11 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     bands = bands_needed(similarity, recall)
     rows = saved(documents.select(F.col(key).alias("id"), F.unhex(F.md5(text)).alias("copy"), bands_of(F.col(text), width, bands).alias("bands")), "bands")
     texts = saved(rows.filter("copy IS NOT NULL").groupBy("copy").agg(F.min("id").alias("first_id"), F.first("bands").alias("bands")), "texts")
-    members = texts.select("copy", "first_id", F.explode("bands").alias("band"))
+    members = texts.select("copy", "first_id", F.get("bands", F.lit(0)).alias("sketch"), F.explode(F.slice("bands", 2, bands)).alias("band"))
+    # a pair is lost here ten times more rarely than by sharing no band
+    near = most_differing_bits(similarity, 1 - (1 - recall) / 10, min(bands * ROWS, SKETCH_BITS))
     shared = members.groupBy(F.col("band").alias("shared")).agg(F.count("*").alias("n")).filter("n > 1")
-    members = saved(members.join(shared, F.col("band") == F.col("shared")).select("copy", "first_id", "band"), "members")
+    members = saved(members.join(shared, F.col("band") == F.col("shared")).select("copy", "first_id", "sketch", "band"), "members")
     wanted = members.select(F.col("copy").alias("wanted"), F.col("first_id").alias("wanted_id")).distinct()
     sets = saved(
         documents.select(F.col(key).alias("id"), F.unhex(F.md5(text)).alias("copy"), F.col(text).alias("text"))
@@ -142,9 +159,9 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
         .select("copy", ngram_set(F.col("text"), width).alias("ngrams")).dropDuplicates(["copy"]), "sets")
     links, labels, turn = None, None, 0
     while True:
-        here = members.select("copy", "band")
+        here = members.select("copy", "sketch", "band")
         if labels is not None:
-            here = here.join(labels, F.col("copy") == F.col("node"), "left").select("copy", "band", F.coalesce("label", "copy").alias("label"))
+            here = here.join(labels, F.col("copy") == F.col("node"), "left").select("copy", "sketch", "band", F.coalesce("label", "copy").alias("label"))
             split = here.groupBy(F.col("band").alias("split")).agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
             here = here.join(split, F.col("band") == F.col("split"), "leftsemi")
         else:
@@ -152,8 +169,9 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
         order = F.xxhash64("copy", "band", F.lit(turn))
         # once most texts have found their class, each band takes several leaders at a time, so that few passes remain
         part = F.pmod(F.xxhash64("copy", F.lit(turn)), F.lit(1 if labels is None else LATER_LEADERS))
-        leaders = here.groupBy(F.col("band").alias("led"), part).agg(F.min(F.struct(order, "copy", "label")).alias("leader"))
-        pairs = (here.join(leaders, F.col("band") == F.col("led")).filter(F.col("label") != F.col("leader.label"))
+        leaders = here.groupBy(F.col("band").alias("led"), part).agg(F.min(F.struct(order, "copy", "sketch", "label")).alias("leader"))
+        differing = F.bit_count(F.col("sketch").bitwiseXOR(F.col("leader.sketch")))
+        pairs = (here.join(leaders, (F.col("band") == F.col("led")) & (F.col("label") != F.col("leader.label")) & (differing <= near))
                  .select(F.least("copy", "leader.copy").alias("a"), F.greatest("copy", "leader.copy").alias("b")).distinct())
         left, right = (sets.select(F.col("copy").alias(f"of_{x}"), F.col("ngrams").alias(f"set_{x}")) for x in "ab")
         found = saved(pairs.join(left, F.col("a") == F.col("of_a")).join(right, F.col("b") == F.col("of_b"))
