@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result as a table.
 
     python -m airlens top_states /data/airquality /data/out/top_states
+    python -m airlens headline_metrics /data/airquality /data/out/ca --state CA --hours 48 --as-of 2026-06-15T00:00:00+00:00
     python -m airlens --list
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so the master and
@@ -22,6 +23,8 @@ from pyspark.sql import SparkSession
 
 from airlens import jobs
 
+#: Options that jobs take, by the name of their keyword parameter.
+CONTROLS = {"view": ("as_of", "hours", "state", "pollutant"), "span": ("as_of", "hours")}
 HELPERS = {"readings_table", "feed_table", "requests_table"}
 
 
@@ -43,6 +46,10 @@ def main(argv=None) -> int:
         "--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append", "ignore"],
         help="what to do if the output exists (default: fail)",
     )
+    parser.add_argument("--as-of", help="end of the window, an ISO instant with zone")
+    parser.add_argument("--hours", type=int, help="length of the window")
+    parser.add_argument("--state", help="only this state")
+    parser.add_argument("--pollutant", help="only this pollutant")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -55,8 +62,12 @@ def main(argv=None) -> int:
         parser.error("job, tables_dir and output are required")
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; use --list")
+    controls = {name: getattr(args, name) for name in CONTROLS["view"] if getattr(args, name) is not None}
+    accepted = {name for kind in inspect.signature(registry[args.job]).parameters for name in CONTROLS.get(kind, ())}
+    if unknown := sorted(controls.keys() - accepted):
+        parser.error(f"{args.job} does not take {', '.join(unknown)}")
     spark = SparkSession.builder.appName(f"airlens-{args.job}").getOrCreate()
-    registry[args.job](spark, args.tables_dir).write.mode(args.mode).format(args.format).save(args.output)
+    registry[args.job](spark, args.tables_dir, **controls).write.mode(args.mode).format(args.format).save(args.output)
     return 0
 
 

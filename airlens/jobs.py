@@ -7,7 +7,9 @@ DataFrame; jobs that write (ingestion, merges, snapshots, streams) write under
 the session's ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 Defaults describe the dashboard's usual view: the instant 2026-07-01 00:00 UTC,
-a 24-hour window and no state or pollutant filter.
+a 24-hour window and no state or pollutant filter. Jobs over the window take
+another ``as_of`` and ``hours`` (``**span``), those over the filtered window also
+``state`` and ``pollutant`` (``**view``).
 """
 
 from __future__ import annotations
@@ -35,13 +37,13 @@ def readings_table(spark: SparkSession, tables_dir: str, since=None) -> DataFram
     return readings_source.read_readings(spark, f"{tables_dir}/mediciones.parquet", since=since)
 
 
-def _window(spark, tables_dir, hours=DEFAULT_HOURS):
-    since = hours_before(DEFAULT_AS_OF, hours)
-    return window.trailing_window(readings_table(spark, tables_dir, since=since), DEFAULT_AS_OF, hours)
+def _window(spark, tables_dir, as_of=DEFAULT_AS_OF, hours=DEFAULT_HOURS):
+    since = hours_before(as_of, hours)
+    return window.trailing_window(readings_table(spark, tables_dir, since=since), as_of, hours)
 
 
-def _filtered(spark, tables_dir):
-    return window.filter_readings(_window(spark, tables_dir))
+def _filtered(spark, tables_dir, state=None, pollutant=None, **span):
+    return window.filter_readings(_window(spark, tables_dir, **span), state=state, pollutant=pollutant)
 
 
 # --- scans and row filters -------------------------------------------------
@@ -51,19 +53,19 @@ def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings_table(spark, tables_dir)
 
 
-def trailing_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trailing_window(spark: SparkSession, tables_dir: str, **span) -> DataFrame:
     """Readings of the last 24 hours before the default instant (no upper bound)."""
-    return _window(spark, tables_dir)
+    return _window(spark, tables_dir, **span)
 
 
-def filter_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_readings(spark: SparkSession, tables_dir: str, **view) -> DataFrame:
     """The window after the (unset) state and pollutant filters."""
-    return _filtered(spark, tables_dir)
+    return _filtered(spark, tables_dir, **view)
 
 
-def valid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def valid_readings(spark: SparkSession, tables_dir: str, **span) -> DataFrame:
     """Window rows that carry an AQI."""
-    return window.valid_readings(_window(spark, tables_dir))
+    return window.valid_readings(_window(spark, tables_dir, **span))
 
 
 def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,59 +86,59 @@ def future_dated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- dashboard panels ------------------------------------------------------
 
-def headline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def headline_metrics(spark: SparkSession, tables_dir: str, **view) -> DataFrame:
     """One row: mean and max AQI with the mean's band, readings, distinct cities and states."""
-    return aggregates.headline_metrics(_filtered(spark, tables_dir))
+    return aggregates.headline_metrics(_filtered(spark, tables_dir, **view))
 
 
-def state_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def state_summary(spark: SparkSession, tables_dir: str, **span) -> DataFrame:
     """Per state over the window: count, mean, max and min of valid AQI, worst mean first."""
-    return aggregates.state_summary(_window(spark, tables_dir))
+    return aggregates.state_summary(_window(spark, tables_dir, **span))
 
 
-def pollutant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pollutant_summary(spark: SparkSession, tables_dir: str, **span) -> DataFrame:
     """Per pollutant over the window: count, mean and max of valid AQI, in name order."""
-    return aggregates.pollutant_summary(_window(spark, tables_dir))
+    return aggregates.pollutant_summary(_window(spark, tables_dir, **span))
 
 
-def hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_series(spark: SparkSession, tables_dir: str, **span) -> DataFrame:
     """Per UTC clock hour and pollutant: mean AQI and readings, the trend chart's data."""
-    return aggregates.hourly_series(_window(spark, tables_dir))
+    return aggregates.hourly_series(_window(spark, tables_dir, **span))
 
 
-def threshold_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def threshold_levels(spark: SparkSession, tables_dir: str, **span) -> DataFrame:
     """The hourly series tagged with the highest guide level (50, 100, 150) each mean exceeds."""
-    return bands.threshold_levels(aggregates.hourly_series(_window(spark, tables_dir)))
+    return bands.threshold_levels(aggregates.hourly_series(_window(spark, tables_dir, **span)))
 
 
-def city_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def city_snapshot(spark: SparkSession, tables_dir: str, **view) -> DataFrame:
     """Per city, the newest non-null value of every column, with the band of that AQI: the map."""
-    return aggregates.city_snapshot(_filtered(spark, tables_dir))
+    return aggregates.city_snapshot(_filtered(spark, tables_dir, **view))
 
 
-def latest_per_city_pollutant(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_per_city_pollutant(spark: SparkSession, tables_dir: str, **view) -> DataFrame:
     """Per city and pollutant, the newest reading taken whole, with its band."""
-    return aggregates.latest_per_city_pollutant(_filtered(spark, tables_dir))
+    return aggregates.latest_per_city_pollutant(_filtered(spark, tables_dir, **view))
 
 
-def aqi_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+def aqi_histogram(spark: SparkSession, tables_dir: str, **view) -> DataFrame:
     """Counts of valid AQI in 30 equal-width bins from the least value."""
-    return aggregates.aqi_histogram(_filtered(spark, tables_dir))
+    return aggregates.aqi_histogram(_filtered(spark, tables_dir, **view))
 
 
-def category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_share(spark: SparkSession, tables_dir: str, **view) -> DataFrame:
     """Count and share of each stored category, largest first."""
-    return aggregates.category_share(_filtered(spark, tables_dir))
+    return aggregates.category_share(_filtered(spark, tables_dir, **view))
 
 
-def hour_of_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hour_of_day_counts(spark: SparkSession, tables_dir: str, **view) -> DataFrame:
     """Readings per UTC hour of day, days merged."""
-    return aggregates.hour_of_day_counts(_filtered(spark, tables_dir))
+    return aggregates.hour_of_day_counts(_filtered(spark, tables_dir, **view))
 
 
-def pollutant_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pollutant_profile(spark: SparkSession, tables_dir: str, **view) -> DataFrame:
     """Per pollutant: mean AQI with band, readings and last seen, newest first."""
-    return aggregates.pollutant_profile(_filtered(spark, tables_dir))
+    return aggregates.pollutant_profile(_filtered(spark, tables_dir, **view))
 
 
 def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,36 +147,36 @@ def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.filter_options(readings_table(spark, tables_dir, since=since), DEFAULT_AS_OF, 48)
 
 
-def series_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+def series_options(spark: SparkSession, tables_dir: str, **view) -> DataFrame:
     """Distinct pollutants left after the filters: the trend chart's choices."""
-    return aggregates.series_options(_filtered(spark, tables_dir))
+    return aggregates.series_options(_filtered(spark, tables_dir, **view))
 
 
-def window_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def window_status(spark: SparkSession, tables_dir: str, **span) -> DataFrame:
     """Rows before and after the filters and whether there is data, a match, or neither."""
-    return aggregates.window_status(_window(spark, tables_dir))
+    return aggregates.window_status(_window(spark, tables_dir, **span))
 
 
-def top_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_states(spark: SparkSession, tables_dir: str, **span) -> DataFrame:
     """The flagship ranking: the ten states with the worst mean AQI over 24 hours."""
-    return rankings.top_states(_window(spark, tables_dir))
+    return rankings.top_states(_window(spark, tables_dir, **span))
 
 
-def top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_cities(spark: SparkSession, tables_dir: str, **view) -> DataFrame:
     """The ten cities with the highest mean AQI, with each mean's band emoji."""
-    return rankings.top_cities(_filtered(spark, tables_dir))
+    return rankings.top_cities(_filtered(spark, tables_dir, **view))
 
 
-def recent_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recent_readings(spark: SparkSession, tables_dir: str, **view) -> DataFrame:
     """The twenty newest readings, time to the minute, with band emoji."""
-    return rankings.recent_readings(_filtered(spark, tables_dir))
+    return rankings.recent_readings(_filtered(spark, tables_dir, **view))
 
 
 # --- wider analytics over the readings -------------------------------------
 
-def band_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def band_share_by_state(spark: SparkSession, tables_dir: str, **span) -> DataFrame:
     """Per state, readings and share in each band computed from AQI."""
-    return aggregates.band_share_by_state(_window(spark, tables_dir))
+    return aggregates.band_share_by_state(_window(spark, tables_dir, **span))
 
 
 def category_band_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,9 +195,9 @@ def window_presets_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.window_presets_summary(readings_table(spark, tables_dir, since=since), DEFAULT_AS_OF)
 
 
-def top_cities_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_cities_per_state(spark: SparkSession, tables_dir: str, **span) -> DataFrame:
     """For every state, its ten cities with the highest mean AQI."""
-    return rankings.top_cities_per_state(_window(spark, tables_dir))
+    return rankings.top_cities_per_state(_window(spark, tables_dir, **span))
 
 
 def daily_state_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,19 +272,19 @@ def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.name_variants(readings_table(spark, tables_dir))
 
 
-def headline_by_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+def headline_by_filter(spark: SparkSession, tables_dir: str, **span) -> DataFrame:
     """Headline metrics for every state and pollutant filter choice, 'all' included."""
-    return aggregates.headline_by_filter(_window(spark, tables_dir))
+    return aggregates.headline_by_filter(_window(spark, tables_dir, **span))
 
 
-def headline_metrics_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def headline_metrics_approx(spark: SparkSession, tables_dir: str, **view) -> DataFrame:
     """Headline metrics with HyperLogLog estimates of distinct cities and states."""
-    return aggregates.headline_metrics_approx(_filtered(spark, tables_dir))
+    return aggregates.headline_metrics_approx(_filtered(spark, tables_dir, **view))
 
 
-def aqi_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def aqi_quantiles_approx(spark: SparkSession, tables_dir: str, **span) -> DataFrame:
     """Approximate AQI percentiles (50, 90, 99) per pollutant over the window."""
-    return aggregates.aqi_quantiles_approx(_window(spark, tables_dir))
+    return aggregates.aqi_quantiles_approx(_window(spark, tables_dir, **span))
 
 
 # --- composite panels ------------------------------------------------------
@@ -290,7 +292,8 @@ def aqi_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all fourteen panels for the default instant; (panel, n_rows) as written."""
     root = storage.new_output_dir(spark, "panels")
-    return panels.snapshot_panels(readings_table(spark, tables_dir), root, DEFAULT_AS_OF, DEFAULT_HOURS)
+    since = hours_before(DEFAULT_AS_OF, DEFAULT_HOURS)
+    return panels.snapshot_panels(readings_table(spark, tables_dir, since=since), root, DEFAULT_AS_OF, DEFAULT_HOURS)
 
 
 # --- streams over the tables folder ----------------------------------------
@@ -358,10 +361,11 @@ def panels_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_panels_stream(spark: SparkSession, tables_dir: str, ticks: int = 3, interval_s: int = 15) -> DataFrame:
     """Run the timed refresh for a few ticks starting at the default instant; (as_of, panel, n_rows)."""
     root = storage.new_output_dir(spark, "refresh")
+    since = hours_before(DEFAULT_AS_OF, DEFAULT_HOURS)  # the first tick's window begins earliest
     for _ in range(ticks):
         _await(
             refresh.refresh_panels(
-                spark, lambda: readings_table(spark, tables_dir), f"{root}/panels", f"{root}/checkpoint",
+                spark, lambda: readings_table(spark, tables_dir, since=since), f"{root}/panels", f"{root}/checkpoint",
                 interval_s=interval_s, start=DEFAULT_AS_OF, trigger={"availableNow": True},
             )
         )
@@ -382,7 +386,8 @@ BACKFILL_END = "2026-07-01T00:00:00+00:00"
 def panel_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay all fourteen panels at every hour of June 2026; (as_of, panel, n_rows) as written."""
     root = storage.new_output_dir(spark, "backfill")
-    return backfill.panel_backfill(readings_table(spark, tables_dir), root, BACKFILL_START, BACKFILL_END, DEFAULT_HOURS)
+    since = hours_before(BACKFILL_START, DEFAULT_HOURS)
+    return backfill.panel_backfill(readings_table(spark, tables_dir, since=since), root, BACKFILL_START, BACKFILL_END, DEFAULT_HOURS)
 
 
 def city_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,3 +28,16 @@ def test_refuses_to_replace_an_existing_output(spark, sf_dir, scratch_dir):
     with pytest.raises(Exception):
         main(["top_states", sf_dir, out])
     assert main(["top_states", sf_dir, out, "--mode", "overwrite"]) == 0
+
+
+def test_takes_the_dashboard_controls(spark, sf_dir, scratch_dir):
+    import pytest
+
+    out = os.path.join(scratch_dir, "filtered")
+    view = ["--state", "CA", "--hours", "48", "--as-of", "2026-06-15T00:00:00+00:00"]
+    assert main(["filter_readings", sf_dir, out, *view]) == 0
+    stored = spark.read.parquet(f"{sf_dir}/mediciones.parquet")
+    wanted = stored.where("estado = 'CA' AND fecha > TIMESTAMP '2026-06-13 00:00:00+00:00'").count()
+    assert spark.read.parquet(out).count() == wanted > 0
+    with pytest.raises(SystemExit):
+        main(["state_summary", sf_dir, out, "--state", "CA"])
