@@ -17,31 +17,16 @@ def merge_feed_into_readings(readings: DataFrame, parsed_feed: DataFrame) -> Dat
     id stay as they are. ``parsed_feed`` must carry the raw time and AQI text
     (``parse_feed(..., keep_raw=True)``).
 
-    Both sides are unioned and reduced with one ``max_by`` per id, which
-    aggregates partially before the shuffle, so a much-repeated id does not pile
-    onto one task and no join is needed. Merging the same landing rows again
-    gives the same table.
+    Only the landing rows are aggregated. Stored rows just drop out if their id has a
+    winner, so a small delivery leaves the stored table where it lies. Stored ids are
+    unique. Merging the same landing rows again gives the same table.
     """
-    row = F.struct(*READING_COLUMNS).alias("row")
-    stored = readings.select(
-        "reading_id",
-        row,
-        F.struct(
-            F.lit(0).alias("source"),
-            F.lit(None).cast("timestamp").alias("received_at"),
-            F.lit(None).cast("string").alias("source_file"),
-            F.lit(None).cast("string").alias("raw_fecha"),
-            F.lit(None).cast("string").alias("raw_aqi"),
-        ).alias("rank"),
+    rank = F.struct("received_at", "source_file", "raw_fecha", "raw_aqi")
+    winners = (
+        parsed_feed.where(F.col("reading_id").isNotNull())
+        .groupBy("reading_id")
+        .agg(F.max_by(F.struct(*READING_COLUMNS), rank).alias("row"))
+        .select("row.*")
     )
-    landing = parsed_feed.where(F.col("reading_id").isNotNull()).select(
-        "reading_id",
-        row,
-        F.struct(
-            F.lit(1).alias("source"), "received_at", "source_file", "raw_fecha", "raw_aqi"
-        ).alias("rank"),
-    )
-    keyed = stored.where(F.col("reading_id").isNotNull()).unionByName(landing)
-    merged = keyed.groupBy("reading_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
-    untouched = readings.where(F.col("reading_id").isNull()).select(*READING_COLUMNS)
-    return merged.unionByName(untouched)
+    kept = readings.select(*READING_COLUMNS).join(winners.select("reading_id"), "reading_id", "left_anti")
+    return kept.unionByName(winners)
