@@ -10,11 +10,15 @@ Defaults describe the dashboard's usual view: the instant 2026-07-01 00:00 UTC,
 a 24-hour window and no state or pollutant filter. Jobs over the window take
 another ``as_of`` and ``hours`` (``**span``), those over the filtered window also
 ``state`` and ``pollutant`` (``**view``).
+
+Streams, the backfill and the model's training take a ``folder`` that lasts. Called
+again with the same one, streams and the backfill continue where they stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airlens import storage
 from airlens.functions.time import hours_before
@@ -311,38 +315,38 @@ def _await(query) -> None:
         raise query.exception()
 
 
-def stream_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_series(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The hourly series kept up to date by a stream with 48 hours of lateness; read back."""
-    out = storage.new_output_dir(spark, "stream_hourly_series")
+    out = folder or storage.new_output_dir(spark, "stream_hourly_series")
     _await(stream_jobs.run_hourly_series(_readings_stream(spark, tables_dir), out))
     return stream_jobs.hourly_series_result(spark, out)
 
 
-def stream_pollution_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_pollution_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """City hours with mean AQI above 100, raised by a stream; the settled list, read back."""
-    out = storage.new_output_dir(spark, "stream_pollution_alerts")
+    out = folder or storage.new_output_dir(spark, "stream_pollution_alerts")
     _await(stream_jobs.run_pollution_alerts(_readings_stream(spark, tables_dir), out))
     _await(stream_jobs.run_completed_alerts(_readings_stream(spark, tables_dir), out))
     return stream_jobs.pollution_alerts_result(spark, out)
 
 
-def stream_headline_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_headline_approx(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Headline metrics over all readings kept by a stream; read back."""
-    out = storage.new_output_dir(spark, "stream_headline")
+    out = folder or storage.new_output_dir(spark, "stream_headline")
     _await(stream_jobs.run_headline(_readings_stream(spark, tables_dir), out))
     return stream_jobs.headline_result(spark, out)
 
 
-def stream_city_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_city_snapshot(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The map panel from a stream of per-city latest values, read for the default window."""
-    out = storage.new_output_dir(spark, "stream_city_snapshot")
+    out = folder or storage.new_output_dir(spark, "stream_city_snapshot")
     _await(stream_jobs.run_city_state(_readings_stream(spark, tables_dir), out))
     return stream_jobs.city_snapshot_result(spark, out, DEFAULT_AS_OF, DEFAULT_HOURS)
 
 
-def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_feed(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Landing rows parsed by a stream into a day-partitioned table; read back."""
-    out = storage.new_output_dir(spark, "stream_ingest_feed")
+    out = folder or storage.new_output_dir(spark, "stream_ingest_feed")
     feed = stream_sources.feed_stream(spark, f"{tables_dir}/mediciones_feed.parque[t]")
     _await(stream_jobs.run_ingest_feed(feed, out))
     return stream_jobs.ingest_feed_result(spark, out)
@@ -372,20 +376,20 @@ def refresh_panels_stream(spark: SparkSession, tables_dir: str, ticks: int = 3,
     return refresh.refresh_results(spark, f"{root}/panels")
 
 
-def aqi_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the hourly AQI model on all readings, save it, and return its hold-out scores."""
-    out = storage.new_output_dir(spark, "aqi_model")
+def aqi_model_training(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Train the hourly AQI model on all readings, save it, and return its hold-out scores and ``model_path``."""
+    out = folder or storage.new_output_dir(spark, "aqi_model")
     _, metrics = model.train_aqi_model(readings_table(spark, tables_dir), model_path=out)
-    return metrics
+    return metrics.withColumn("model_path", F.lit(out))
 
 
 BACKFILL_START = "2026-06-01T01:00:00+00:00"
 BACKFILL_END = "2026-07-01T00:00:00+00:00"
 
 
-def panel_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+def panel_backfill(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Replay all fourteen panels at every hour of June 2026; (as_of, panel, n_rows) as written."""
-    root = storage.new_output_dir(spark, "backfill")
+    root = folder or storage.new_output_dir(spark, "backfill")
     since = hours_before(BACKFILL_START, DEFAULT_HOURS)
     return backfill.panel_backfill(readings_table(spark, tables_dir, since=since), root, BACKFILL_START, BACKFILL_END, DEFAULT_HOURS)
 

@@ -5,16 +5,19 @@ hours are processed in chunks, and every panel is computed for all instants of
 a chunk at once. A reading belongs to the instants h with ``ts`` in
 ``(h - hours, h]`` (so later rows never leak into an earlier instant); rather
 than copying readings onto each instant, panels are reduced to small partial
-aggregates per hour first and only those are spread and combined. Each panel is written partitioned by
-snapshot (the instant), under a folder per chunk that a rewrite replaces whole.
-A marker is written when a chunk is complete, so a restarted backfill skips
-finished chunks and redoes only the missing ones.
+aggregates per hour first and only those are spread and combined. Each panel is
+written partitioned by snapshot key (instant, window and filters), under a folder
+of the run that wrote it. Once all panels of a chunk are written, its hours are
+recorded as finished: a restarted backfill does the missing hours only, and an hour
+written anew replaces the earlier one for every reader, without deleting files.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,14 +26,17 @@ from pyspark.sql import functions as F
 from airlens.functions.bands import band_emoji, with_band
 from airlens.functions.time import (
     MICROS_PER_HOUR, epoch_micros, hour_ceiling, hour_of_day, hour_start, instant, to_utc_datetime,
-    utc_minute_label,
+    utc_date, utc_minute_label,
 )
 from airlens.operators.aggregates import READING_FIELDS, latest_non_null
 from airlens.operators.window import filter_predicate
-from airlens.plans.panels import PANEL_NAMES
+from airlens.plans.panels import PANEL_NAMES, snapshot_key
+from airlens.storage import path_exists
 
 KEY = "as_of"
 RECENT_SALTS = 128
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+FINISHED = f"{KEY} timestamp, snapshot string, panel string, n_rows long, run string"
 
 
 def hour_grid(spark: SparkSession, start, end) -> DataFrame:
@@ -208,15 +214,29 @@ def keyed_panels(
     return p
 
 
-def _snapshot_column() -> F.Column:
-    return F.date_format(F.to_utc_timestamp(F.col(KEY), F.current_timezone()), "yyyyMMdd'T'HH")
+def _chunks(hours: list[int], longest: int) -> list[tuple[int, int]]:
+    """First and last of every run of consecutive hours, cut where a run exceeds ``longest``."""
+    chunks: list[tuple[int, int]] = []
+    for hour in hours:
+        if chunks and hour == chunks[-1][1] + 1 and hour - chunks[-1][0] < longest:
+            chunks[-1] = (chunks[-1][0], hour)
+        else:
+            chunks.append((hour, hour))
+    return chunks
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def finished_hours(spark: SparkSession, root: str) -> DataFrame:
+    """(as_of, snapshot, panel, n_rows, run) of every finished hour, each from the run that wrote it last."""
+    done = spark.createDataFrame([], FINISHED)
+    if path_exists(spark, f"{root}/_finished"):
+        done = spark.read.schema(FINISHED).parquet(f"{root}/_finished")
+    return done.groupBy(KEY, "snapshot", "panel").agg(F.max_by("n_rows", "run").alias("n_rows"), F.max("run").alias("run"))
+
+
+def read_panel(spark: SparkSession, root: str, panel: str) -> DataFrame:
+    """One panel at all finished hours and settings; rows that a later run replaced are left out."""
+    current = finished_hours(spark, root).where(F.col("panel") == panel).select("run", "snapshot")
+    return spark.read.parquet(f"{root}/{panel}").join(current, ["run", "snapshot"], "leftsemi").drop("run")
 
 
 def panel_backfill(
@@ -230,48 +250,66 @@ def panel_backfill(
     series_pollutant: str | None = None,
     chunk_hours: int = 168,
     parallelism: int = 8,
+    rewrite: bool = False,
 ) -> DataFrame:
-    """Write every panel for every hour in [start, end]; return (as_of, panel, n_rows) as written."""
+    """Write every panel for every hour in [start, end]; return (as_of, panel, n_rows) as written.
+
+    Hours that an earlier run finished with the same window and filters are left as they
+    are, unless ``rewrite`` asks for them anew, for instance after late readings.
+    """
     spark = readings.sparkSession
-    first = epoch_micros(start) // MICROS_PER_HOUR
-    last = epoch_micros(end) // MICROS_PER_HOUR
-    for chunk_first in range(first, last + 1, chunk_hours):
-        chunk_last = min(chunk_first + chunk_hours - 1, last)
-        chunk = f"{chunk_first}-{chunk_last}"
-        marker = f"{root}/_done/chunk={chunk}"
-        if _exists(spark, marker):
-            continue
-        c_start = to_utc_datetime("1970-01-01T00:00:00+00:00") + timedelta(hours=chunk_first)
-        c_end = to_utc_datetime("1970-01-01T00:00:00+00:00") + timedelta(hours=chunk_last)
-        grid = hour_grid(spark, c_start, c_end)
-        rows = rows_for_span(readings, c_start, c_end, hours).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            panels = keyed_panels(rows, grid, c_start, c_end, hours, state, pollutant, series_pollutant)
-
-            def write(item):
-                name, df = item
-                # Adaptive execution groups each snapshot's rows into few, reasonably sized files.
-                (df.withColumn("snapshot", _snapshot_column())
-                   .hint("rebalance", "snapshot")
-                   .write.mode("overwrite").partitionBy("snapshot")
-                   .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-                   .parquet(f"{root}/{name}/chunk={chunk}"))
-
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                list(pool.map(write, panels.items()))
-        finally:
-            rows.unpersist()
-        spark.createDataFrame([(chunk,)], "chunk string").write.mode("overwrite").parquet(marker)
-    return backfill_counts(spark, root, start, end)
+    settings = (hours, state, pollutant, series_pollutant)
+    keys = {
+        hour: snapshot_key(EPOCH + timedelta(hours=hour), *settings)
+        for hour in range(epoch_micros(start) // MICROS_PER_HOUR, epoch_micros(end) // MICROS_PER_HOUR + 1)
+    }
+    own = F.col("snapshot").endswith(_settings_part(settings)) & F.col(KEY).between(instant(start), instant(end))
+    done = set() if rewrite else {r.snapshot for r in finished_hours(spark, root).where(own).select("snapshot").distinct().collect()}
+    for first, last in _chunks([hour for hour, key in keys.items() if key not in done], chunk_hours):
+        _write_chunk(readings, root, EPOCH + timedelta(hours=first), EPOCH + timedelta(hours=last), settings, parallelism)
+    return finished_hours(spark, root).where(own).select(KEY, "panel", "n_rows")
+
 
+def _settings_part(settings: tuple) -> str:
+    """What the snapshot keys of all whole hours have in common: everything behind the hour."""
+    return snapshot_key(EPOCH, *settings)[len("19700101T00"):]
 
-def backfill_counts(spark: SparkSession, root: str, start, end) -> DataFrame:
-    """(as_of, panel, n_rows) for every hour and panel; hours a panel left empty count 0."""
+
+def _write_chunk(readings: DataFrame, root: str, start, end, settings: tuple, parallelism: int) -> None:
+    """Write the panels of consecutive hours into folders of their own, then record the hours as finished."""
+    spark = readings.sparkSession
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    day = F.replace(utc_date(F.col(KEY)).cast("string"), F.lit("-"), F.lit(""))
+    hour = F.lpad(hour_of_day(F.col(KEY)).cast("string"), 2, "0")
+    snapshot = F.concat(day, F.lit("T"), hour, F.lit(_settings_part(settings)))
     grid = hour_grid(spark, start, end)
-    counts = None
-    for name in PANEL_NAMES:
-        c = spark.read.parquet(f"{root}/{name}").groupBy(KEY).agg(_count().alias("n_rows"))
-        c = grid.withColumn("panel", F.lit(name)).join(c, KEY, "left")
-        counts = c if counts is None else counts.unionByName(c)
-    window = (F.col(KEY) >= instant(start)) & (F.col(KEY) <= instant(end))
-    return counts.where(window).select(KEY, "panel", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
+    rows = rows_for_span(readings, start, end, settings[0]).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def write(item):
+        name, df = item
+        # Adaptive execution groups each snapshot's rows into few, reasonably sized files.
+        (df.withColumn("snapshot", snapshot)
+           .hint("rebalance", "snapshot")
+           .write.partitionBy("snapshot")
+           .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+           .parquet(f"{root}/{name}/run={run}"))
+
+    def write_empty(row):
+        empty = spark.createDataFrame([], panels[row.panel].schema)
+        empty.write.parquet(f"{root}/{row.panel}/run={run}/snapshot={row.snapshot}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        try:
+            panels = keyed_panels(rows, grid, start, end, *settings)
+            list(pool.map(write, panels.items()))
+        finally:
+            rows.unpersist()
+        counts = None
+        for name in PANEL_NAMES:
+            written = spark.read.schema(f"{KEY} timestamp").parquet(f"{root}/{name}/run={run}").groupBy(KEY).agg(_count().alias("n"))
+            one = grid.join(written, KEY, "left").select(
+                KEY, snapshot.alias("snapshot"), F.lit(name).alias("panel"), F.coalesce("n", F.lit(0)).cast("long").alias("n_rows"))
+            counts = one if counts is None else counts.unionByName(one)
+        counted = counts.collect()  # fourteen small rows an hour
+        list(pool.map(write_empty, [row for row in counted if row.n_rows == 0]))
+    spark.createDataFrame(counted, counts.schema).coalesce(1).write.parquet(f"{root}/_finished/run={run}")

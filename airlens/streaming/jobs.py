@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airlens.functions.time import utc_date
 from airlens.sources.feed import parse_feed
 from airlens.streaming import aggregations as agg
-from airlens.streaming.changelog import changelog_writer, current_state, run_update_query
+from airlens.streaming.changelog import current_state, run_update_query
 
 
 COMPACT_EVERY = 50
@@ -35,25 +35,13 @@ def hourly_series_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_pollution_alerts(
-    stream: DataFrame, out: str, threshold: float = 100.0, trigger: dict | None = None,
+    stream: DataFrame, out: str, trigger: dict | None = None,
     lateness: str = agg.DEFAULT_LATENESS, compact_every: int = COMPACT_EVERY,
 ):
-    """City-hour means in update mode; each batch also appends the hours now above the threshold."""
-    hourly = agg.stream_city_hourly(stream, lateness)
-    changes = changelog_writer(f"{out}/changes", ["city", "hour_start"], compact_every)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changes(batch, batch_id)
-        agg.alerts_from_state(batch, threshold).write.mode("overwrite").parquet(
-            f"{out}/alerts/batch_id={batch_id}"
-        )
-
-    return (
-        hourly.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
+    """Start the city-hour means that the settled alert list is read from."""
+    return run_update_query(
+        agg.stream_city_hourly(stream, lateness), f"{out}/changes", f"{out}/checkpoint", trigger,
+        keys=["city", "hour_start"], compact_every=compact_every,
     )
 
 

@@ -1,5 +1,6 @@
 """The AQI model beats both the training mean and the previous hour on held-out later hours."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from airlens import jobs
@@ -28,3 +29,10 @@ def test_holdout_accuracy(spark, sf_dir):
     assert hold.n_rows > 1000
     assert hold.r2 > 0.3
     assert hold.rmse < m[("persistence", "holdout")].rmse
+
+
+def test_saved_model_can_be_loaded(spark, data_root, scratch_dir):
+    folder = f"{scratch_dir}/model"
+    scores = jobs.aqi_model_training(spark, f"{data_root}/sf0.001", folder=folder)
+    assert {r.model_path for r in scores.collect()} == {folder}
+    assert PipelineModel.load(folder).stages

@@ -66,17 +66,64 @@ def test_backfill_equals_snapshots_at_each_hour(spark, scratch_dir):
         assert {p: got_rows[(h, p)] for p in want} == want, h
 
 
-def test_backfill_restart_skips_finished_chunks(spark, scratch_dir):
+def _backfilled(df):
+    return {(r.as_of.replace(tzinfo=UTC), r.panel): r.n_rows for r in df.collect()}
+
+
+def _runs(root):
+    return set(os.listdir(os.path.join(root, "headline_metrics")))
+
+
+def test_backfill_restart_writes_only_missing_hours(spark, scratch_dir):
     readings = project_readings(edge_source_frame(spark))
-    start = dt.datetime(2024, 1, 30, 9, tzinfo=UTC)
-    end = dt.datetime(2024, 1, 30, 20, tzinfo=UTC)
+    start, end = dt.datetime(2024, 1, 30, 9, tzinfo=UTC), dt.datetime(2024, 1, 30, 13, tzinfo=UTC)
+    root = os.path.join(scratch_dir, "backfill")
+    first = _backfilled(backfill.panel_backfill(readings, root, start, end))
+    runs = _runs(root)
+    assert _backfilled(backfill.panel_backfill(readings, root, start, end)) == first and _runs(root) == runs
+    # A longer range that overlaps the first counts no hour twice and keeps the finished hours.
+    longer = _backfilled(backfill.panel_backfill(readings, root, start, end + dt.timedelta(hours=2)))
+    assert len(longer) == 14 * 7 and first.items() <= longer.items()
+    assert len(_runs(root)) == len(runs) + 1
+    assert backfill.read_panel(spark, root, "headline_metrics").count() == 7
+
+
+def test_backfill_redoes_a_chunk_that_was_stopped(spark, scratch_dir):
+    readings = project_readings(edge_source_frame(spark))
+    hour = dt.datetime(2024, 1, 30, 12, tzinfo=UTC)
+    root = os.path.join(scratch_dir, "backfill")
+    key = panels.snapshot_key(hour, 24)
+    # Rows of a run that stopped before it could record its hour as finished; made up for the test.
+    spark.createDataFrame([(hour, 999)], "as_of timestamp, n_readings long").write.parquet(f"{root}/headline_metrics/run=0/snapshot={key}")
+    got = _backfilled(backfill.panel_backfill(readings, root, hour, hour))
+    assert len(got) == 14 and got[(hour, "headline_metrics")] == 1
+    assert [r.n_readings for r in backfill.read_panel(spark, root, "headline_metrics").select("n_readings").collect()] != [999]
+
+
+def test_backfill_keeps_filters_apart_and_writes_empty_panels(spark, scratch_dir):
+    readings = project_readings(edge_source_frame(spark))
+    hour = dt.datetime(2024, 1, 31, 1, tzinfo=UTC)
+    root = os.path.join(scratch_dir, "backfill")
+    everything = _backfilled(backfill.panel_backfill(readings, root, hour, hour))
+    nowhere = _backfilled(backfill.panel_backfill(readings, root, hour, hour, state="ZZ"))
+    assert everything[(hour, "city_snapshot")] > 0
+    assert len(nowhere) == 14 and nowhere[(hour, "city_snapshot")] == 0 and nowhere[(hour, "headline_metrics")] == 1
+    run = max(os.listdir(f"{root}/city_snapshot"))
+    empty = spark.read.parquet(f"{root}/city_snapshot/{run}/snapshot={panels.snapshot_key(hour, 24, 'ZZ')}")
+    assert empty.count() == 0 and "city" in empty.columns
+
+
+def test_backfill_rewrites_hours_after_late_readings(spark, scratch_dir):
+    readings = project_readings(edge_source_frame(spark)).where("aqi IS NOT NULL")
+    hour = dt.datetime(2024, 1, 31, 1, tzinfo=UTC)
     root = os.path.join(scratch_dir, "backfill")
-    first = {(r.as_of, r.panel): r.n_rows for r in backfill.panel_backfill(readings, root, start, end, chunk_hours=6).collect()}
-    marker_dir = os.path.join(root, "_done")
-    stamps = {m: os.path.getmtime(os.path.join(marker_dir, m)) for m in os.listdir(marker_dir)}
-    again = {(r.as_of, r.panel): r.n_rows for r in backfill.panel_backfill(readings, root, start, end, chunk_hours=6).collect()}
-    assert again == first
-    assert {m: os.path.getmtime(os.path.join(marker_dir, m)) for m in os.listdir(marker_dir)} == stamps
+    backfill.panel_backfill(readings.limit(0), root, hour, hour).collect()
+    assert backfill.read_panel(spark, root, "city_snapshot").count() == 0
+    kept = _backfilled(backfill.panel_backfill(readings, root, hour, hour))
+    assert kept[(hour, "city_snapshot")] == 0
+    anew = _backfilled(backfill.panel_backfill(readings, root, hour, hour, rewrite=True))
+    assert anew[(hour, "city_snapshot")] == backfill.read_panel(spark, root, "city_snapshot").count() > 0
+    assert backfill.read_panel(spark, root, "headline_metrics").count() == 1
 
 
 def test_backfill_contents_equal_snapshot_contents(spark, scratch_dir):
@@ -92,5 +139,5 @@ def test_backfill_contents_equal_snapshot_contents(spark, scratch_dir):
         key = panels.snapshot_key(h, 24, "TX")
         for name in panels.PANEL_NAMES:
             want = spark.read.parquet(panels.panel_path(snap_root, name, key))
-            got = spark.read.parquet(f"{root}/{name}").where(F.col("as_of") == instant(h)).select(*want.columns)
+            got = backfill.read_panel(spark, root, name).where(F.col("as_of") == instant(h)).select(*want.columns)
             assert _norm(got.collect()) == _norm(want.collect()), (name, h)

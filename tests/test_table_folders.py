@@ -14,6 +14,15 @@ def test_streams_read_folder_tables(spark, data_root, scratch_dir):
         assert whole and whole == parts
 
 
+def test_streams_continue_in_their_folder(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "sf0.001")
+    for job in (jobs.stream_hourly_series, jobs.stream_pollution_alerts, jobs.stream_headline_approx,
+                jobs.stream_city_snapshot, jobs.stream_ingest_feed):
+        folder = os.path.join(scratch_dir, job.__name__)
+        first, again = (sorted(map(str, job(spark, tables, folder=folder).collect())) for _ in range(2))
+        assert first and first == again, job.__name__
+
+
 def test_time_with_a_line_break_is_unreadable(spark):
     from airlens.sources.feed import TS_PATTERN
 
