@@ -137,6 +137,15 @@ def test_near_duplicate_classes_equal_brute_force(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_pairs_inside_a_large_family_are_found(spark):
+    """All texts share a passage and are 0.78 alike; 40 pairs share some words more and are 0.84 alike."""
+    common = " ".join(f"w{i}" for i in range(160))
+    tail = lambda n: [f"p{n % 1000 if n % 1000 < 40 else n}.{i}" for i in range(7)] + [f"x{n}.{i}" for i in range(15)]
+    table = spark.createDataFrame([(n, f"{common} {' '.join(tail(n))}") for n in range(2000)], "doc_id long, text string")
+    found = {r["id"]: r["class_id"] for r in near_duplicates.near_duplicates(table).collect()}
+    assert found == {n: n % 1000 if n % 1000 < 40 else n for n in range(2000)}
+
+
 def test_repeated_bytes_equal_brute_force(docs, none):
     seen, want = set(), {}
     for i, text in sorted({(r["doc_id"], r["text"]) for r in docs.collect()}, key=lambda r: r[0]):
