@@ -146,6 +146,31 @@ def test_pairs_inside_a_large_family_are_found(spark):
     assert found == {n: n % 1000 if n % 1000 < 40 else n for n in range(2000)}
 
 
+def test_every_link_of_a_large_family_counts(spark):
+    """Pairs that are close enough, among many texts that are almost so."""
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for n in range(300):
+        words = [w if i % 10 or rng.random() < 0.7 else f"x{n}.{i}" for i, w in enumerate(base)]
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(196)} for t in texts]
+    alike = {i: {j for j, b in enumerate(sets) if i != j and len(a & b) / len(a | b) >= 0.8} for i, a in enumerate(sets)}
+    classes = {}
+    for i in alike:
+        reached, ahead = {i}, [i]
+        while ahead:
+            new = alike[ahead.pop()] - reached
+            reached |= new
+            ahead += new
+        classes[i] = min(reached)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block in (64, 512):
+        found = near_duplicates.near_duplicates(table, recall=0.9999999, block=block).collect()
+        assert {r["id"]: (r["class_id"], r["n_links"]) for r in found} == {i: (classes[i], len(alike[i])) for i in alike}
+    assert max(map(len, alike.values())) > 15 and len(set(classes.values())) > 1
+
+
 def test_repeated_bytes_equal_brute_force(docs, none):
     seen, want = set(), {}
     for i, text in sorted({(r["doc_id"], r["text"]) for r in docs.collect()}, key=lambda r: r[0]):
