@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the passages of three lines or more that occurred before."""
+    """Every document without the passages of three lines or sentences and more that occurred before."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs).select("row.doc_id", "n_lines", "n_removed", "row.text")
 

@@ -113,6 +113,16 @@ def test_repeated_lines_lose_later_windows_only(spark):
     assert found == {1: "a\nb\nc\nd", 2: "x\ny", 3: "b\nc\nq", 4: None, 5: "", 6: "m"}
 
 
+def test_repeated_sentences_go_wherever_lines_break(spark):
+    sentence = lambda n: " ".join(f"é{n}.{i}" for i in range(8)) + "."
+    a, b, c, d, short = *map(sentence, range(4)), "Oh."
+    rows = [(1, f"{a} {b} {c} {short}"), (2, f"New one. {a}\n{b} {c} {short} Last one."), (3, f"{a} {b} {c} {short}"), (4, f"{a} {b}\n\n{d}"),
+            (5, f"Top.\n{a} {b} {c} End."), (6, "A. B. C."), (7, "A. B. C. D.")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["row"]["doc_id"]: (r["row"]["text"], r["n_removed"]) for r in line_dedup.remove_repeated_lines(table).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("New one. Last one.", 2), 3: ("", 1), 4: (rows[3][1], 0), 5: ("Top.\nEnd.", 1), 6: ("A. B. C.", 0), 7: ("A. B. C. D.", 0)}
+
+
 def test_near_duplicate_classes_equal_brute_force(docs, none):
     rows = sorted({(r["doc_id"], r["text"]) for r in docs.collect()}, key=lambda r: r[0])
 
