@@ -25,7 +25,7 @@ ANCHOR = 36
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 LOW = np.uint64(0xFFFFFFFF)
 #: ``shape``: 128 times the further starts of a run, plus the way from its first start to the anchor; below 0 if it is known to be repeated.
-RUNS = "anchor long, run int, doc long, copy int, first int, shape int"
+RUNS = "anchor long, run long, doc long, copy int, first int, shape int"
 JUDGED = "doc long, copy int, first int, last int, anchor long, place int, repeated boolean"
 #: Strings of one run whose distances from the anchor differ by less than this are compared in one place.
 STRIDE = 16
@@ -81,7 +81,7 @@ def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not parts:
             continue
         text, first, shape, anchor, run = (np.concatenate(x) for x in zip(*parts, strict=True))
-        doc, copy, run = docs[text], copies[text], run.astype(np.uint32).view(np.int32)
+        doc, copy, run = docs[text], copies[text], run.view(np.int64)
         order = np.lexsort((first, copy, doc, run, anchor))
         repeated = np.zeros(len(order), bool)
         repeated[order[1:]] = (run[order[1:]] == run[order[:-1]]) & (anchor[order[1:]] == anchor[order[:-1]])

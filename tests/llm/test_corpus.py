@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,6 +198,14 @@ def test_repeated_bytes_equal_brute_force(docs, none):
     assert repeated_bytes.remove_repeated_bytes(none).count() == 0
 
 
+def test_runs_are_told_apart_by_64_bits():
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdefgh ", k=300)) for _ in range(4)]
+    batch = pa.RecordBatch.from_pydict({"doc": pa.array(range(4), pa.int64()), "copy": pa.array([0] * 4, pa.int32()), "text": texts})
+    runs = np.concatenate([b.column("run").to_numpy() for b in repeated_bytes.find_runs([batch])])
+    assert runs.dtype == np.int64 and len(np.unique(runs >> 32)) > 4
+
+
 def test_scores_equal_counted_words(docs, none):
     learned = Counter()
     rows = [(r["doc_id"], (r["text"] or "").split() + [None]) for r in docs.collect()]
