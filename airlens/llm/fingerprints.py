@@ -19,6 +19,8 @@ from airlens.llm.tables import SPACES
 
 #: The band: terms that one document in 5 to one in 500 holds, inverse document frequencies of 1.6 to 6.2.
 COMMONEST, RAREST = 0.2, 0.002
+#: A text with fewer terms in the band uses all its terms, as so few don't tell texts apart.
+LEAST_TERMS = 5
 #: Terms of the band are known by this many bits of their hash.
 LEXICON_BITS = 20
 #: Random lexicons for each of two lexicon sizes: LEXICONS of each of DRAWS independent draws.
@@ -52,11 +54,11 @@ def band_terms(documents: DataFrame, text: str = "text") -> np.ndarray:
 def with_fingerprint(documents: DataFrame, text: str, band: np.ndarray, to: str) -> DataFrame:
     """Adds column ``to``: for two lexicon sizes fit for the text, the size and a hash for each random lexicon.
 
-    A text without terms in the band uses all its terms; one without words has empty hashes.
+    A text with fewer than LEAST_TERMS terms in the band uses all its terms; one without words has empty hashes.
     """
     slot = lambda t: F.shiftrightunsigned(t, 64 - LEXICON_BITS)
     in_band = lambda t: F.getbit(F.get(F.lit(band), F.shiftright(slot(t), 6).cast("int")), (slot(t) % 64).cast("int")) == 1
-    chosen = F.when(F.size("_band") > 0, F.col("_band")).otherwise(F.col("_terms"))
+    chosen = F.when(F.size("_band") >= LEAST_TERMS, F.col("_band")).otherwise(F.col("_terms"))
     staged = (documents.withColumn("_terms", distinct_terms(F.col(text))).withColumn("_band", F.filter("_terms", in_band))
               .withColumn("_sorted", F.sort_array(chosen)).withColumn("_level", F.floor(F.log2(F.greatest(F.size("_sorted"), F.lit(1)))).cast("int")))
     for larger in (0, 1):

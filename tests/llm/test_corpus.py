@@ -237,6 +237,14 @@ def test_fingerprints_follow_the_text(docs):
         assert (found[i]["near_next"] == 1) >= (text == rows[(n + 1) % len(rows)][1])
 
 
+def test_one_rare_word_in_common_is_no_likeness(spark):
+    common = [f"a{i}" for i in range(6)], [f"b{i}" for i in range(6)]
+    texts = [" ".join(common[i % 2] + (["rare"] if i < 2 else [])) for i in range(20)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["near_next"] for r in fingerprints.compare_with_edits(table).collect()}
+    assert found[0] < 0.5
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.integers(-50, 50, (300, 20)).astype(float)
