@@ -24,7 +24,8 @@ from pyspark.sql import SparkSession
 from airlens import jobs
 
 #: Options that jobs take, by the name of their keyword parameter.
-CONTROLS = {"view": ("as_of", "hours", "state", "pollutant"), "span": ("as_of", "hours"), "folder": ("folder",)}
+CONTROLS = {"view": ("as_of", "hours", "state", "pollutant"), "span": ("as_of", "hours"), "folder": ("folder",), "cleaned": ("cleaned",),
+            "as_of": ("as_of",), "hours": ("hours",)}
 HELPERS = {"readings_table", "feed_table", "requests_table"}
 
 
@@ -51,6 +52,7 @@ def main(argv=None) -> int:
     parser.add_argument("--state", help="only this state")
     parser.add_argument("--pollutant", help="only this pollutant")
     parser.add_argument("--folder", help="where a stream, backfill or model is kept, so that a later run can continue it")
+    parser.add_argument("--cleaned", help="a stored result of clean_readings, so that the job need not clean the readings again")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -63,7 +65,7 @@ def main(argv=None) -> int:
         parser.error("job, tables_dir and output are required")
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; use --list")
-    controls = {name: getattr(args, name) for name in (*CONTROLS["view"], "folder") if getattr(args, name) is not None}
+    controls = {name: getattr(args, name) for name in (*CONTROLS["view"], "folder", "cleaned") if getattr(args, name) is not None}
     accepted = {name for kind in inspect.signature(registry[args.job]).parameters for name in CONTROLS.get(kind, ())}
     if unknown := sorted(controls.keys() - accepted):
         parser.error(f"{args.job} does not take {', '.join(unknown)}")

@@ -11,6 +11,9 @@ a 24-hour window and no state or pollutant filter. Jobs over the window take
 another ``as_of`` and ``hours`` (``**span``), those over the filtered window also
 ``state`` and ``pollutant`` (``**view``).
 
+Jobs over cleaned readings clean the whole table first, unless ``cleaned`` names a table
+that ``clean_readings`` returned and that was stored.
+
 Streams, the backfill and the model's training take a ``folder`` that lasts. Called
 again with the same one, streams and the backfill continue where they stopped.
 """
@@ -28,7 +31,9 @@ from airlens.plans import requests as requests_plan
 from airlens.streaming import refresh
 from airlens.streaming import jobs as stream_jobs
 from airlens.streaming import sources as stream_sources
-from airlens.operators import aggregates, history, merge, model, quality, rankings, window
+from airlens.operators import (
+    aggregates, cleaning, daily_report, forecast, geography, history, merge, model, quality, rankings, stations, window,
+)
 from airlens.sources import feed as feed_source
 from airlens.sources import readings as readings_source
 
@@ -291,6 +296,61 @@ def aqi_quantiles_approx(spark: SparkSession, tables_dir: str, **span) -> DataFr
     return aggregates.aqi_quantiles_approx(_window(spark, tables_dir, **span))
 
 
+# --- cleaned readings and what is computed from them -----------------------
+
+def _cleaned(spark, tables_dir, cleaned=None):
+    if cleaned is not None:
+        return spark.read.parquet(cleaned)
+    kept = storage.saved(cleaning.without_resent(readings_table(spark, tables_dir)), "readings_kept")
+    spellings = storage.saved(cleaning.spellings(kept), "spellings")
+    return cleaning.with_one_spelling(cleaning.without_missing_codes(kept), spellings)
+
+
+def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings without re-sent copies, with one spelling for each name and nulls for missing-value codes; written by UTC date, read back."""
+    out = storage.new_output_dir(spark, "readings_clean")
+    readings_source.write_readings_table(_cleaned(spark, tables_dir), out)
+    return readings_source.read_readings(spark, out)
+
+
+def daily_aqi_report(spark: SparkSession, tables_dir: str, cleaned: str | None = None) -> DataFrame:
+    """Each city's index of every day: that of its worst pollutant, with name and band."""
+    return daily_report.daily_aqi_report(_cleaned(spark, tables_dir, cleaned))
+
+
+def station_bias(spark: SparkSession, tables_dir: str, cleaned: str | None = None) -> DataFrame:
+    """Each station's mean against that of the other stations in its city at the same hours."""
+    return stations.station_bias(_cleaned(spark, tables_dir, cleaned))
+
+
+def pollutant_correlation(spark: SparkSession, tables_dir: str, cleaned: str | None = None) -> DataFrame:
+    """How closely each two pollutants move together at the same station and hour."""
+    return stations.pollutant_correlation(_cleaned(spark, tables_dir, cleaned))
+
+
+def suspect_readings(spark: SparkSession, tables_dir: str, cleaned: str | None = None) -> DataFrame:
+    """Readings far out of line with their station's surrounding hours."""
+    return stations.suspect_readings(_cleaned(spark, tables_dir, cleaned))
+
+
+def aqi_hotspots(spark: SparkSession, tables_dir: str, cleaned: str | None = None) -> DataFrame:
+    """Map cells of a quarter degree with a score of how unusual they and the cells around them are."""
+    return geography.aqi_hotspots(_cleaned(spark, tables_dir, cleaned))
+
+
+def station_coverage(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, hours: int = DEFAULT_HOURS) -> DataFrame:
+    """The share of expected hourly readings that arrived from each station; silent ones have 0."""
+    return stations.station_coverage(readings_table(spark, tables_dir), as_of, hours)
+
+
+FORECAST_FROM = "2026-06-30T00:00:00+00:00"
+
+
+def aqi_forecast(spark: SparkSession, tables_dir: str, as_of=FORECAST_FROM, hours: int = 24) -> DataFrame:
+    """The AQI of every city and pollutant for each of the next 24 hours."""
+    return forecast.aqi_forecast(readings_table(spark, tables_dir), as_of, hours)
+
+
 # --- composite panels ------------------------------------------------------
 
 def snapshot_panels(spark: SparkSession, tables_dir: str) -> DataFrame:

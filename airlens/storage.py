@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,6 +30,13 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/airlens/{job}/{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new folder and read back, for results that are read more than once."""
+    path = new_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can reach."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -14,10 +14,14 @@ SQL_ROOT = Path(__file__).resolve().parent.parent / "airlens"
 
 
 def reference_sql(name: str) -> str:
+    """The SQL of a job; that of jobs over cleaned readings is put behind the SQL that cleans them."""
     matches = sorted(SQL_ROOT.rglob(f"{name}.sql"))
     if not matches:
         raise FileNotFoundError(name)
-    return matches[0].read_text()
+    sql = matches[0].read_text()
+    if "FROM clean_readings" in sql:
+        return f"WITH clean_readings AS MATERIALIZED (\n{reference_sql('clean_readings')})\nSELECT * FROM (\n{sql})"
+    return sql
 
 
 def all_reference_sql_names() -> list[str]:
