@@ -28,7 +28,7 @@ from airlens.functions.time import hours_before
 from airlens.functions import bands
 from airlens.plans import backfill, panels
 from airlens.plans import requests as requests_plan
-from airlens.streaming import refresh
+from airlens.streaming import expiring, refresh
 from airlens.streaming import jobs as stream_jobs
 from airlens.streaming import sources as stream_sources
 from airlens.operators import (
@@ -404,6 +404,14 @@ def stream_city_snapshot(spark: SparkSession, tables_dir: str, folder: str | Non
     return stream_jobs.city_snapshot_result(spark, out, DEFAULT_AS_OF, DEFAULT_HOURS)
 
 
+def stream_city_snapshot_expiring(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                                  state: str | None = None, pollutant: str | None = None) -> DataFrame:
+    """The map panel for the 48 hours before the newest reading, from a stream that forgets silent cities."""
+    out = folder or storage.new_output_dir(spark, "stream_city_snapshot_expiring")
+    _await(expiring.run_expiring_snapshot(_readings_stream(spark, tables_dir), out, state, pollutant))
+    return expiring.expiring_snapshot_result(spark, out)
+
+
 def stream_ingest_feed(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Landing rows parsed by a stream into a day-partitioned table; read back."""
     out = folder or storage.new_output_dir(spark, "stream_ingest_feed")

@@ -89,11 +89,12 @@ def pollutant_correlation(cleaned: DataFrame) -> DataFrame:
         F.col("pair.a.value").alias("a"), F.col("pair.b.value").alias("b"),
     )
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return both.groupBy("pollutant_a", "pollutant_b").agg(
         F.count(F.lit(1)).alias("n_hours"),
         F.avg("a").alias("avg_a"),
         F.avg("b").alias("avg_b"),
-        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("a", "b")))).alias("correlation"),
+        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation"),
     )
 
 

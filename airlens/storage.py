@@ -37,7 +37,27 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it knows it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can reach."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    files, where = _file_system(spark, path)
+    return files.exists(where)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    files, where = _file_system(spark, path)
+    return [child.getPath().getName() for child in files.listStatus(where)] if files.exists(where) else []
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a place that is still free."""
+    files, where = _file_system(spark, source)
+    free = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if files.exists(free) or not files.rename(where, free):
+        raise FileExistsError(f"cannot move {source} to {target}")
