@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import fingerprints, language, line_dedup, mixing, near_duplicates, ngram_model, packing, private_data, repeated_bytes, vector_search
+from airlens.llm import fingerprints, language, line_dedup, mixing, near_duplicates, ngram_model, packing, private_data, repeated_bytes, similarity_sketches, vector_search
 from airlens.llm.tables import id_remainder, read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -78,3 +78,9 @@ def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     scores = ngram_model.score_documents(docs, id_remainder(F.col("doc_id"), 7) != 2)
     return scores.select(F.col("id").alias("doc_id"), (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates of every document at 85 % of shared shingles, and whether it is the one to keep."""
+    found = similarity_sketches.near_duplicate_groups(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.withColumnRenamed("id", "doc_id")
