@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import fingerprints, language, line_dedup, mixing, near_duplicates, ngram_model, packing, private_data, repeated_bytes, similarity_sketches, vector_search
+from airlens.llm import fingerprints, language, line_dedup, mixing, near_duplicates, ngram_model, packing, phrases, private_data, repeated_bytes, similarity_sketches, vector_search
 from airlens.llm.tables import id_remainder, read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -84,3 +84,8 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates of every document at 85 % of shared shingles, and whether it is the one to keep."""
     found = similarity_sketches.near_duplicate_groups(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, tables_dir, "documents"))
