@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import fingerprints, language, line_dedup, mixing, near_duplicates, ngram_model, packing, phrases, private_data, repeated_bytes, similarity_sketches, vector_search
+from airlens.llm import fingerprints, language, line_dedup, mixing, near_duplicates, ngram_model, packing, phrases, private_data, repeated_bytes, similarity_sketches, vector_search, whitening
 from airlens.llm.tables import id_remainder, read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -89,3 +89,8 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return phrases.mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four strongest components of all different ones, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
