@@ -9,16 +9,19 @@ Every piece then looks up its place by its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,33 +29,80 @@ from tokenizers import Tokenizer
 
 from airlens.llm.tables import saved
 
-#: Words whose ids a worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 400_000
+#: Words, and parts of words, whose ids a worker remembers; each memory is emptied when full.
+REMEMBERED = 400_000
+#: Texts whose unknown words are encoded together.
+TOGETHER = 64
+#: Parts of words in one call of the tokenizer.
+PARTS = 500
+#: Latin, Greek and Cyrillic letters and common punctuation, which all versions of Unicode put into the same classes.
+SAME_CLASS = r"\x00-\u0377\u0384-\u0527\u1e00-\u1eff\u2010-\u2027"
+#: Stands between words; those that contain it are encoded by themselves.
+BETWEEN = "\0"
+#: Stands between the ids of words: no id has these bytes.
+NO_ID = b"\xff\xff\xff\xff"
 
 
 class WordEncoder:
     """Token ids of whole texts, for tokenizers that never join characters across white space.
 
-    Each distinct word is encoded once and remembered as bytes (little-endian, 32 bits an id).
+    Each distinct word is encoded once and remembered as bytes (little-endian, 32 bits an id). So are
+    its parts (the runs that the tokenizer's own pattern finds in the normalised word), since
+    new words often consist of known parts: the same letters with a comma, or in capitals.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            try:
-                yield b"".join(map(self.known.__getitem__, words))
-            except KeyError:
-                if len(self.known) > REMEMBERED_WORDS:
-                    self.known.clear()
-                new = [word for word in {*words} if word not in self.known]
-                for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    self.known[word] = np.array(code.ids, "<u4").tobytes()
+        self.parts: dict[str, bytes] = {}
+        settings = json.loads(self.tokenizer.to_str())
+        ending = settings["model"].get("end_of_word_suffix")
+        splits = [x["pattern"]["Regex"] for x in (settings["pre_tokenizer"] or {}).get("pretokenizers", []) if x["type"] == "Split"]
+        self.pattern = regex.compile(splits[0]) if splits else None
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if ending and token.endswith(ending)]] = True
+        special = [regex.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
+        # Without marked word ends, or with other rules for splitting, every word is encoded as it is.
+        self.unusual = regex.compile("|".join([f"[^{SAME_CLASS}]", BETWEEN, *special]) if ending and len(splits) == 1 else "")
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer = None
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        texts = iter(texts)
+        while group := [text.replace("\n", " ").split(" ") for text in islice(texts, TOGETHER)]:
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            new = {*chain.from_iterable(group)}.difference(self.known)
+            unusual = self.unusual.search(" ".join(new))
+            whole = [word for word in new if self.unusual.search(word)] if unusual else []
+            self._encode_whole(whole)
+            self._encode_parts(list(new.difference(whole)))
+            for words in group:
                 yield b"".join(map(self.known.__getitem__, words))
 
+    def _encode_whole(self, words: list[str]) -> None:
+        """Learns each word as the tokenizer encodes it."""
+        for word, code in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(code.ids, "<u4").tobytes()
+
+    def _encode_parts(self, words: list[str]) -> None:
+        """Learns words by the ids of their parts."""
+        if not words:
+            return
+        found = self.pattern.findall(self.tokenizer.normalizer.normalize_str(f" {BETWEEN} ".join(words)))
+        if len(self.parts) > REMEMBERED:
+            self.parts.clear()
+        self.parts[BETWEEN] = NO_ID
+        new = [part for part in {*found} if part not in self.parts]
+        if new:
+            lines = [" ".join(new[i : i + PARTS]) for i in range(0, len(new), PARTS)]
+            ids = np.concatenate([np.array(x.ids, "<u4") for x in self.plain.encode_batch_fast(lines, add_special_tokens=False)])
+            bounds = np.append(0, 4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+            code = ids.tobytes()
+            self.parts |= {part: code[a:b] for part, (a, b) in zip(new, pairwise(bounds), strict=True)}
+        self.known |= zip(words, b"".join(map(self.parts.__getitem__, found)).split(NO_ID), strict=True)
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
@@ -134,10 +184,8 @@ def dominant_fillings(counts: dict[int, int], capacity: int) -> list[Filling]:
                 second = smallest if counts[smallest] - (smallest == longest) > 1 else available[1] if len(available) > 1 else capacity
                 if partner != room and smallest + second <= room:
                     break
+                # Taking pieces out only makes the two smallest larger, so the argument holds for all copies.
                 pairs = counts[longest] // 2 if partner == longest else min(counts[longest], counts[partner])
-                if partner != room and partner != longest:
-                    # as long as the two smallest pieces stay the same, so does the argument
-                    pairs = pairs if partner not in (smallest, second) else 1
                 take((longest, partner), pairs)
                 changed = True
     return fixed
@@ -226,5 +274,5 @@ def pack(documents: DataFrame, tokenizer_path: str, capacity: int = 2048, text:
 
     before = held.select("part", "length", F.coalesce(F.sum("n").over(
         Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    return (pieces.join(before, ["part", "length"]).withColumn("at", place("length", F.col("before") + F.col("place")))
+    return (pieces.join(before.hint("merge"), ["part", "length"]).withColumn("at", place("length", F.col("before") + F.col("place")))
             .select("doc_id", "piece", "start", "length", "ids_crc32", "at.sequence_id", "at.offset"))
