@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 #: Characters scored at once, which bounds the memory of a batch.
-CHUNK_CHARS = 1 << 19
+CHUNK_CHARS = 1 << 17
 
 
 @dataclass(frozen=True)

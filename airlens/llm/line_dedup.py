@@ -23,6 +23,8 @@ from airlens.llm.tables import IS_WORD_BYTE, mix64, powers, saved, text_chunks
 WINDOW = 3
 #: The least number of words in a window of sentences that aren't whole lines.
 WORDS = 20
+#: Bytes of text whose windows are formed at once, which bounds the memory of a worker.
+CHUNK_BYTES = 1 << 18
 SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 BLANKS = b" \t\x0b\x0c\r"
 REST_OF_LINE = re.compile(rb"[ \t\x0b\x0c\r]*(\n?)")
@@ -67,7 +69,7 @@ def passages(text: Column, window: int, words: int) -> Column:
     @F.arrow_udf("array<struct<at:int,through:int,window:long>>")
     def found(texts: pa.Array) -> pa.Array:
         parts = []
-        for data, offsets in text_chunks(texts):
+        for data, offsets in text_chunks(texts, CHUNK_BYTES):
             number, at, through, hashes = windows_of(data, offsets, window, words)
             fields = [pa.array(at.astype(np.int32)), pa.array(through.astype(np.int32)), pa.array(hashes.astype(np.uint64).view(np.int64))]
             ends = np.searchsorted(number, np.arange(len(offsets))).astype(np.int32)
@@ -115,8 +117,8 @@ def repeated_passages(documents: DataFrame, text: str = "text", key: str = "doc_
 
     A document is known by its id and a hash of its text.
     """
-    windows = (documents.select(F.col(key).alias("doc"), F.xxhash64(text).alias("copy"), F.explode(passages(F.col(text), window, words)).alias("w"))
-               .select("doc", "copy", "w.at", "w.through", "w.window"))
+    windows = saved(documents.select(F.col(key).alias("doc"), F.xxhash64(text).alias("copy"), F.explode(passages(F.col(text), window, words)).alias("w"))
+                    .select("doc", "copy", "w.at", "w.through", "w.window"), "all_windows")
     # most windows occur once: they are ruled out by their hashes alone, before any places are compared
     several = saved(windows.groupBy(F.col("window").alias("seen")).count().filter("count > 1").select("seen"), "windows")
     again = saved(windows.join(several, F.col("window") == F.col("seen")).select("doc", "copy", "at", "through", "window"), "windows")
