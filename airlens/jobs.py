@@ -32,7 +32,7 @@ from airlens.streaming import expiring, refresh
 from airlens.streaming import jobs as stream_jobs
 from airlens.streaming import sources as stream_sources
 from airlens.operators import (
-    aggregates, cleaning, daily_report, forecast, geography, history, merge, model, quality, rankings, stations, window,
+    aggregates, cleaning, daily_report, forecast, geography, history, merge, model, quality, rankings, stations, versions, window,
 )
 from airlens.sources import feed as feed_source
 from airlens.sources import readings as readings_source
@@ -249,6 +249,12 @@ def merge_feed_into_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings_source.read_readings(spark, out)
 
 
+def reading_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of corrected readings with the time it held, so that published figures can be reproduced; written, read back."""
+    parsed = feed_source.parse_feed(feed_table(spark, tables_dir), keep_raw=True)
+    return storage.saved(versions.reading_versions(readings_table(spark, tables_dir), parsed), "reading_versions")
+
+
 # --- history, audits and estimates -----------------------------------------
 
 def city_trailing_24h(spark: SparkSession, tables_dir: str) -> DataFrame:

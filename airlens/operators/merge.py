@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from airlens.schema import READING_COLUMNS
 
+#: Which of the landing rows received together counts: the one with the greatest values here. The parsed values only make ties repeatable.
+LATEST_OF_RECEIPT = ["source_file", "raw_fecha", "raw_aqi", *READING_COLUMNS]
+
 
 def merge_feed_into_readings(readings: DataFrame, parsed_feed: DataFrame) -> DataFrame:
     """The readings table after the upsert: one row per reading id.
@@ -21,7 +24,7 @@ def merge_feed_into_readings(readings: DataFrame, parsed_feed: DataFrame) -> Dat
     winner, so a small delivery leaves the stored table where it lies. Stored ids are
     unique. Merging the same landing rows again gives the same table.
     """
-    rank = F.struct("received_at", "source_file", "raw_fecha", "raw_aqi")
+    rank = F.struct("received_at", *LATEST_OF_RECEIPT)
     winners = (
         parsed_feed.where(F.col("reading_id").isNotNull())
         .groupBy("reading_id")

@@ -16,12 +16,14 @@ NAME_COLUMNS = ["city", "state", "pollutant", "category"]
 def resent_readings(df: DataFrame) -> DataFrame:
     """Groups of two or more rows equal in every column but the id (null equals null).
 
-    ``groupBy`` treats nulls as equal keys, and the id list is built with partial
-    aggregation, so each group's ids are collected once; only groups with copies
-    are kept.
+    Rows are grouped by 128 bits of hash of their content, so that names and coordinates
+    stay out of the shuffle. Hashes skip nulls, hence the flags that say where those are.
     """
+    # Adding 0 gives both zeros of a coordinate the same bits.
+    content = [F.col(c) + 0.0 if c in ("lat", "lon") else F.col(c) for c in CONTENT_COLUMNS]
+    content += [F.col(c).isNull() for c in CONTENT_COLUMNS]
     return (
-        df.groupBy(*CONTENT_COLUMNS)
+        df.groupBy(*[F.xxhash64(F.lit(seed), *content).alias(f"hash{seed}") for seed in (1, 2)])
         .agg(F.count(F.lit(1)).alias("n_copies"), F.collect_list("reading_id").alias("ids"))
         .where(F.col("n_copies") >= 2)
         .select(

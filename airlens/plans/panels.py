@@ -13,6 +13,7 @@ import hashlib
 import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -100,6 +101,16 @@ def written_counts(spark: SparkSession, root: str, key: str, names=PANEL_NAMES)
     return out
 
 
+def all_written_counts(spark: SparkSession, root: str, names=PANEL_NAMES) -> DataFrame:
+    """(snapshot, panel, n_rows) of all snapshots under ``root``, one scan a panel; panels without rows are absent."""
+    parts = [
+        spark.read.parquet(f"{root}/{name}").groupBy("snapshot").agg(F.count(F.lit(1)).alias("n_rows"))
+        .select("snapshot", F.lit(name).alias("panel"), "n_rows")
+        for name in names
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def snapshot_panels(
     readings: DataFrame,
     root: str,

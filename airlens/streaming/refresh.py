@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.functions.time import epoch_micros
-from airlens.plans.panels import snapshot_key, snapshot_panels, written_counts
+from airlens.plans.panels import PANEL_NAMES, all_written_counts, snapshot_key, snapshot_panels
 
 
 def tick_stream(spark: SparkSession, interval_s: int = 15, start=None) -> DataFrame:
@@ -69,13 +69,6 @@ def refresh_panels(
 def refresh_results(spark: SparkSession, root: str) -> DataFrame:
     """(as_of, panel, n_rows) for every snapshot the loop has written."""
     ticks = spark.read.parquet(f"{root}/_ticks").select("snapshot", "as_of").distinct()
-    parts = [
-        written_counts(spark, root, r.snapshot).select(F.lit(r.snapshot).alias("snapshot"), "panel", "n_rows")
-        for r in ticks.collect()
-    ]
-    if not parts:
-        return spark.createDataFrame([], "as_of timestamp, panel string, n_rows bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.join(ticks, "snapshot").select("as_of", "panel", "n_rows")
+    every = ticks.select("*", F.explode(F.array(*map(F.lit, PANEL_NAMES))).alias("panel"))
+    return every.join(all_written_counts(spark, root), ["snapshot", "panel"], "left").select(
+        "as_of", "panel", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))

@@ -11,6 +11,9 @@ ORDERED = {
     "pollutant_profile", "filter_options", "series_options", "top_cities", "recent_readings",
 }
 
+# The odd landing rows hold ties that SQL breaks at random.
+TIED = {"merge_feed_into_readings", "reading_versions"}
+
 
 @pytest.mark.parametrize("name", all_reference_sql_names())
 def test_matches_reference_sql(spark, sf_dir, name):
@@ -18,7 +21,7 @@ def test_matches_reference_sql(spark, sf_dir, name):
     assert_same(job(spark, sf_dir), sf_dir, reference_sql(name), ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", [n for n in all_reference_sql_names() if n != "merge_feed_into_readings"])
+@pytest.mark.parametrize("name", [n for n in all_reference_sql_names() if n not in TIED])
 def test_odd_tables_match_reference_sql(spark, data_root, name):
     odd = f"{data_root}/odd"
     job = getattr(jobs, name)
@@ -42,6 +45,13 @@ def test_odd_merge_picks_an_allowed_winner(spark, data_root):
             assert row in allowed[row[0]], row
 
 
+def test_odd_last_versions_are_the_merged_readings(spark, data_root):
+    odd = f"{data_root}/odd"
+    merged = jobs.merge_feed_into_readings(spark, odd).where("reading_id IS NOT NULL")
+    last = jobs.reading_versions(spark, odd).where("valid_to IS NULL").select(*merged.columns)
+    assert last.exceptAll(merged).count() == merged.exceptAll(last).count() == 0
+
+
 @pytest.mark.parametrize("state,pollutant", [("CA", "PM2.5"), ("ZZ", None), ("ca", None), (None, "pm2.5")])
 def test_filters_are_exact_equality(spark, sf_dir, state, pollutant):
     from airlens.operators import aggregates, window
