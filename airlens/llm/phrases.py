@@ -192,7 +192,8 @@ def frequent_phrases(texts: DataFrame, longest: int, least: int) -> tuple[DataFr
     langs = texts.select("lang", "seed").distinct()
     words = saved(texts.select("text", "seed").mapInArrow(count_words, "seed long, name long, word string, n long")
                   .groupBy("seed", "name", "word").agg(F.sum("n").alias("n")), "words")
-    totals = words.groupBy("seed").agg(F.sum("n").alias("total")).join(langs, "seed").select("lang", "total")
+    # Written to a file of known size: Spark broadcasts it if it is small, so that no language's phrases meet in one task.
+    totals = saved(words.groupBy("seed").agg(F.sum("n").alias("total")).join(langs, "seed").select("lang", "total"), "word_totals")
     none = F.array().cast("array<long>")
     levels = [saved(words.where(F.col("n") >= least).join(langs, "seed").select(
         "name", "lang", F.array("word").alias("words"), "n", none.alias("heads"), none.alias("tails")), "phrases")]
