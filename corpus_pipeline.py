@@ -15,6 +15,9 @@ from airlens.llm.queries import tokenizer_path
 from airlens.llm.tables import read_table, saved
 
 
+#: Documents that a Python worker receives at once. Whole texts are large rows, and this bounds the memory that they take.
+BATCH = 2000
+ARROW_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: A language must be more likely than all others together.
 LEAST_SCORE = 0.5
 
@@ -23,7 +26,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Drops documents whose language can't be told: those without a letter, and those that the model finds doubtful.
 
     Null and empty texts go; repeated rows are judged alike. An empty table stays empty.
+    As the first stage, it also lowers the session's Arrow batches to ``BATCH`` rows if they are larger.
     """
+    if not 0 < int(spark.conf.get(ARROW_BATCH)) <= BATCH:
+        spark.conf.set(ARROW_BATCH, BATCH)
     rows = docs.select(F.struct("*").alias("row"), "text")
     found = language.identify(rows, language.train(docs))
     return found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select("row.*")
