@@ -344,6 +344,11 @@ def aqi_hotspots(spark: SparkSession, tables_dir: str, cleaned: str | None = Non
     return geography.aqi_hotspots(_cleaned(spark, tables_dir, cleaned))
 
 
+def aqi_surface(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, hours: int = DEFAULT_HOURS, cleaned: str | None = None) -> DataFrame:
+    """The AQI between stations, on a map with a point every eighth of a degree."""
+    return geography.aqi_surface(_cleaned(spark, tables_dir, cleaned), as_of, hours)
+
+
 def station_coverage(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, hours: int = DEFAULT_HOURS) -> DataFrame:
     """The share of expected hourly readings that arrived from each station; silent ones have 0."""
     return stations.station_coverage(readings_table(spark, tables_dir), as_of, hours)

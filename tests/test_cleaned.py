@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from airlens.operators import cleaning, daily_report, forecast, geography, stations
@@ -123,6 +124,26 @@ def test_hotspots_score_a_cell_with_its_neighbours(spark):
     assert [r[4] for r in results(geography.aqi_hotspots(table(spark, rows[:2])))] == [None]
 
 
+def test_surface_weighs_stations_by_distance(spark):
+    """Against all map points in turn, with stations at the 180th meridian and near a pole."""
+    places = [(10.0, 179.99, 50), (10.0, -179.9, 80), (10.0, -179.9, 90), (10.125, 180.0, 10), (89.5, 20.0, 30), (-60.03, 0.0, 5)]
+    rows = [(i, NOON, "A", "CA", lat, lon, "O3", aqi, None) for i, (lat, lon, aqi) in enumerate(places)]
+    got = {(r.lat, r.lon): (r.n_stations, r.est_aqi) for r in geography.aqi_surface(table(spark, rows), at(1)).collect()}
+    stations = np.array([(10.0, 179.99, 50), (10.0, -179.9, 85), (10.125, 180.0, 10), (89.5, 20.0, 30), (-60.03, 0.0, 5)])
+    want = {}
+    for lat in np.arange(-720, 721) / 8:
+        close = stations[np.abs(stations[:, 0] - lat) < 1]
+        for lon in np.arange(-1440, 1440) / 8 if len(close) else ():
+            a, b = np.radians([lat, lon]), np.radians(close[:, :2])
+            km = 2 * 6371 * np.arcsin(np.sqrt(np.sin((a[0] - b[:, 0]) / 2) ** 2 + np.cos(a[0]) * np.cos(b[:, 0]) * np.sin((a[1] - b[:, 1]) / 2) ** 2))
+            values, km = close[km <= 100, 2], km[km <= 100]
+            if len(km):
+                here = km < 0.001
+                want[lat, lon] = (len(km), values[here].mean() if here.any() else (values / km**2).sum() / (1 / km**2).sum())
+    assert got.keys() == want.keys() and got[10.125, -180.0][1] == 10
+    assert all(got[p] == (n, pytest.approx(v)) for p, (n, v) in want.items())
+
+
 def test_forecast_follows_the_hour_of_the_day_and_ignores_the_future(spark):
     row = lambda i, hour, aqi, city="A": (i, at(hour), city, "CA", 1.0, 1.0, "O3", aqi, None)
     past = [row(h, -h, 60 if (12 - h) % 24 < 12 else 40) for h in range(1, 97)] + [row(200, -3, -999), row(201, -3, 10, "B")]
