@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Kinds in report order. The first four are the base kinds.
-KINDS = ("email", "ip", "card", "phone", "login", "account")
+KINDS = ("email", "ip", "card", "phone", "login", "account", "secret", "address")
 BASE_KINDS = KINDS[:4]
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -27,9 +27,24 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
-#: What may follow an announcing word: a separator, then an identifier of six characters or more.
-VALUE = re.compile(r"""(?:[ _](?:number|no|id|key))?[ ]?[:=#][ ]?["']?([A-Za-z0-9][A-Za-z0-9-]{5,})""", re.IGNORECASE)
-CUES = ("account", "iban", "ssn", "passport", "password", "token", "secret", "api_key", "apikey")
+#: Between an announcing word and its value: ``number`` or the like, then a sign, ``is`` or only a space.
+LINK = r"""(?:[ _-]?(?:number|no\.?|nr\.?|id|key))?(?:[ ]?(?P<sign>[:=#])|[ ]is)?[ ]?["']?"""
+#: An identifier with digits, perhaps in groups; it counts from six characters with four digits.
+NUMBER = re.compile(LINK + r"(?P<value>(?:[A-Z]{1,3}-?)?[0-9][A-Z0-9]*(?:[ -][0-9][A-Z0-9]*)*)", re.IGNORECASE)
+SOCIAL = re.compile(LINK + r"(?P<value>[0-9]{3}([ -]?)[0-9]{2}\3[0-9]{4})(?![0-9])", re.IGNORECASE)
+BANK = re.compile(LINK + r"(?P<value>[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])", re.IGNORECASE)
+HIDDEN = re.compile(LINK + r"""(?P<value>[^\s"',;<>]{8,})""", re.IGNORECASE)
+#: Words that announce an identifier or a secret, and the kind and form of what follows them.
+CUES = {
+    "account": ("account", NUMBER), "passport": ("account", NUMBER), "iban": ("account", BANK),
+    "ssn": ("account", SOCIAL), "social security": ("account", SOCIAL),
+    "password": ("secret", HIDDEN), "token": ("secret", HIDDEN), "secret": ("secret", HIDDEN), "api_key": ("secret", HIDDEN), "apikey": ("secret", HIDDEN),
+}
+#: House number, one to three capitalised words, the kind of street; then perhaps town, state and postal code.
+ADDRESS = re.compile(
+    r"[0-9]{1,5}[A-Za-z]?[ ](?:(?:[NSEW]\.?|[A-Z][a-z]+|[0-9]+(?:st|nd|rd|th))[ ]){1,3}?"
+    r"(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Ct|Place|Pl|Square|Terrace|Way)\b"
+    r"(?:\.?,?[ ](?:[A-Z][a-z]+[ ]?){1,3},?[ ][A-Z]{2}[ ][0-9]{5}(?:-[0-9]{4})?\b)?")
 
 
 @lru_cache(maxsize=1)
@@ -42,7 +57,7 @@ def _anchors() -> ahocorasick.Automaton:
     automaton.add_word("://", ("scheme", 3))
     for cue in CUES:
         for form in {cue, cue.upper(), cue.capitalize()}:
-            automaton.add_word(form, ("cue", len(form)))
+            automaton.add_word(form, (cue, len(form)))
     automaton.make_automaton()
     return automaton
 
@@ -52,6 +67,37 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def passes_iban(text: str) -> bool:
+    """Whether the check digits of a bank account number fit: its rearranged value leaves 1 when divided by 97."""
+    plain = text.replace(" ", "").upper()
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def _announced(cue: str, text: str, at: int) -> tuple[str, int, int] | None:
+    """Kind and boundaries of the identifier or secret that follows a cue ending at ``at``."""
+    kind, form = CUES[cue]
+    if not (m := form.match(text, at)) or m.start("value") == at:
+        return None
+    value = m["value"]
+    if form is BANK:
+        # words behind the number may look like more of it
+        while not passes_iban(value):
+            value, space, _ = value.rpartition(" ")
+            if not space:
+                return None
+    elif form is NUMBER:
+        if not m["sign"]:
+            value = value.partition(" ")[0]
+        if len(value) < 6 or len(_digits(value)) < 4:
+            return None
+    elif form is HIDDEN:
+        value = value.rstrip(".)")
+        # a plain word after a space is prose
+        if value.isalpha() and text[m.start("value") - 1] == " " or not m["sign"] and not any(c.isdigit() for c in value):
+            return None
+    return kind, m.start("value"), m.start("value") + len(value)
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -59,7 +105,7 @@ def _digits(text: str) -> str:
 def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     """Spans (start, end) in code points by kind, in order; spans of one kind don't overlap."""
     spans: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
-    over = dict.fromkeys((*KINDS, "run"), 0)
+    over = dict.fromkeys((*KINDS, "run", "cue"), 0)
     for last, (anchor, length) in _anchors().iter(text):
         at = last - length + 1
         if anchor == "digit":
@@ -73,6 +119,9 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
                     over["ip"] = m.end()
                     if all(len(part.lstrip("0")) <= 3 and int(part[-4:]) <= 255 for part in m[0].split(".")):
                         spans["ip"].append(m.span())
+                if at >= over["address"] and (at == 0 or not text[at - 1].isalnum()) and (m := ADDRESS.match(text, at)):
+                    over["address"] = m.end()
+                    spans["address"].append(m.span())
                 if at >= over["card"] and (m := CARD.match(text, at)):
                     over["card"] = m.end()
                     digits = _digits(m[0])
@@ -94,10 +143,9 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
             if at >= over["login"] and (m := LOGIN.match(text, at)):
                 over["login"] = m.end()
                 spans["login"].append((at + 3, m.end()))
-        elif at >= over["account"] and (at == 0 or not text[at - 1].isalnum()) and (m := VALUE.match(text, last + 1)):
-            if sum("0" <= c <= "9" for c in m[1]) >= 4:
-                over["account"] = m.end()
-                spans["account"].append(m.span(1))
+        elif at >= over["cue"] and (at == 0 or not text[at - 1].isalnum()) and (found := _announced(anchor, text, last + 1)):
+            kind, start, over["cue"] = found
+            spans[kind].append((start, over["cue"]))
     return spans
 
 
@@ -121,8 +169,10 @@ def find_private_data(documents: DataFrame, text: str = "text") -> DataFrame:
 
     Base kinds: e-mail addresses, IPv4 addresses, payment cards that pass the Luhn
     check, international phone numbers. Added: ``login`` (user, password and host in
-    a URL) and ``account`` (an identifier after a word such as ``account`` or
-    ``password``). A null text counts as empty; repeated texts give equal rows.
+    a URL), ``account`` (bank account, passport and social security numbers after the
+    word that announces them), ``secret`` (what follows ``password``, ``token`` and the
+    like) and ``address`` (house number and street). A null text counts as empty;
+    repeated texts give equal rows.
     """
     counts = ", ".join(f"n_{kind} long" for kind in KINDS)
     private_spans = F.pandas_udf(describe, f"{counts}, base_sha256 string, spans string")
