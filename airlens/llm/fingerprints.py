@@ -19,12 +19,14 @@ from airlens.llm.tables import SPACES
 
 #: The band: terms that one document in 5 to one in 500 holds, inverse document frequencies of 1.6 to 6.2.
 COMMONEST, RAREST = 0.2, 0.002
-#: A text with fewer terms in the band uses all its terms, as so few don't tell texts apart.
+#: Two texts are compared by their terms in the band if both have this many, else by all their terms: fewer don't tell texts apart.
 LEAST_TERMS = 5
 #: Terms of the band are known by this many bits of their hash.
 LEXICON_BITS = 20
 #: Random lexicons for each of two lexicon sizes: LEXICONS of each of DRAWS independent draws.
 DRAWS, LEXICONS = 4, 8
+#: Draws for the lexicons over all terms.
+WHOLE_DRAWS = 2
 
 
 def distinct_terms(text: Column) -> Column:
@@ -52,41 +54,51 @@ def band_terms(documents: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def with_fingerprint(documents: DataFrame, text: str, band: np.ndarray, to: str) -> DataFrame:
-    """Adds column ``to``: for two lexicon sizes fit for the text, the size and a hash for each random lexicon.
+    """Adds column ``to``: sections of hashes, one for each random lexicon, after the kind and size of the lexicons.
 
-    A text with fewer than LEAST_TERMS terms in the band uses all its terms; one without words has empty hashes.
+    Every text has two sections over all its terms (``all``), and two over its terms in the band (``band``)
+    if there are LEAST_TERMS of them. One without words has empty hashes.
     """
     slot = lambda t: F.shiftrightunsigned(t, 64 - LEXICON_BITS)
     in_band = lambda t: F.getbit(F.get(F.lit(band), F.shiftright(slot(t), 6).cast("int")), (slot(t) % 64).cast("int")) == 1
-    chosen = F.when(F.size("_band") >= LEAST_TERMS, F.col("_band")).otherwise(F.col("_terms"))
-    staged = (documents.withColumn("_terms", distinct_terms(F.col(text))).withColumn("_band", F.filter("_terms", in_band))
-              .withColumn("_sorted", F.sort_array(chosen)).withColumn("_level", F.floor(F.log2(F.greatest(F.size("_sorted"), F.lit(1)))).cast("int")))
-    for larger in (0, 1):
-        staged = staged.withColumn(f"_drawn{larger}", F.concat(*[_drawn(draw, larger) for draw in range(DRAWS)]))
-    sections = [F.concat_ws(",", (F.col("_level") + larger).cast("string"), _hashes(f"_drawn{larger}")) for larger in (0, 1)]
-    return staged.withColumn(to, F.concat_ws(";", *sections)).drop("_terms", "_band", "_sorted", "_level", "_drawn0", "_drawn1")
-
-
-def _drawn(draw: int, larger: int) -> Column:
+    staged = documents.withColumn("_all", F.sort_array(distinct_terms(F.col(text)))).withColumn("_band", F.filter("_all", in_band))
+    level = lambda terms: F.floor(F.log2(F.greatest(F.size(terms), F.lit(1)))).cast("int")
+    staged = staged.withColumns({"_all_level": level("_all"), "_band_level": level("_band")})
+    sections, made = [], ["_all", "_band", "_all_level", "_band_level"]
+    for terms, draws in (("band", DRAWS), ("all", WHOLE_DRAWS)):
+        for larger in (0, 1):
+            drawn = f"_{terms}_drawn{larger}"
+            made.append(drawn)
+            staged = staged.withColumn(drawn, F.concat(*[_drawn(f"_{terms}", draw, larger) for draw in range(draws)]))
+            section = F.concat_ws(",", F.concat(F.lit(terms), (F.col(f"_{terms}_level") + larger).cast("string")), _hashes(drawn, draws))
+            sections.append(F.when(F.size("_band") >= LEAST_TERMS, section) if terms == "band" else section)
+    return staged.withColumn(to, F.concat_ws(";", *sections)).drop(*made)
+
+
+def _drawn(terms: str, draw: int, larger: int) -> Column:
     """(lexicon, term) for the terms that fall into the first of the 2**level lexicons of a draw."""
-    lexicons = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_level") + larger)
-    placed = F.transform("_sorted", lambda t: F.struct(F.pmod(F.xxhash64(t, F.lit(draw)), lexicons).alias("lexicon"), t.alias("term")))
+    lexicons = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(f"{terms}_level") + larger)
+    placed = F.transform(terms, lambda t: F.struct(F.pmod(F.xxhash64(t, F.lit(draw)), lexicons).alias("lexicon"), t.alias("term")))
     return F.transform(F.filter(placed, lambda x: x["lexicon"] < LEXICONS),
                        lambda x: F.struct((x["lexicon"] + draw * LEXICONS).alias("lexicon"), x["term"].alias("term")))
 
 
-def _hashes(drawn: str) -> Column:
+def _hashes(drawn: str, draws: int) -> Column:
     """A short hash of the terms of each lexicon, comma-separated; nothing for a lexicon without any."""
 
     # the terms are handed to the inner function as its argument, which keeps Spark from computing them anew for each lexicon
-    members = F.transform(F.array_repeat(drawn, DRAWS * LEXICONS), lambda terms, number: F.filter(terms, lambda x: x["lexicon"] == number))
+    members = F.transform(F.array_repeat(drawn, draws * LEXICONS), lambda terms, number: F.filter(terms, lambda x: x["lexicon"] == number))
     code = lambda terms: F.when(F.size(terms) == 0, "").otherwise(F.lower(F.hex(F.shiftrightunsigned(F.xxhash64(terms), 48))))
     return F.array_join(F.transform(members, code), ",")
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share of equal hashes among the lexicons of common size that hold a term of either text; 1 for equal fingerprints."""
-    both = F.flatten(F.transform(F.split(left, ";"), lambda x: F.flatten(F.transform(
+    """The share of equal hashes among the lexicons of common kind and size that hold a term of either text; 1 for equal fingerprints.
+
+    Lexicons over the band count if both fingerprints have them, those over all terms otherwise.
+    """
+    kind = F.when(left.startswith("band") & right.startswith("band"), "band").otherwise("all")
+    both = F.flatten(F.transform(F.filter(F.split(left, ";"), lambda x: x.startswith(kind)), lambda x: F.flatten(F.transform(
         F.filter(F.split(right, ";"), lambda y: F.substring_index(y, ",", 1) == F.substring_index(x, ",", 1)),
         lambda y: F.slice(F.zip_with(F.split(x, ","), F.split(y, ","), lambda p, q: F.when((p == "") & (q == ""), None).otherwise((p == q).cast("int"))),
                           2, DRAWS * LEXICONS)))))
