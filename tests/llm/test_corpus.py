@@ -78,6 +78,31 @@ def test_private_data_spans_equal_plain_patterns():
     assert private_data.passes_luhn("4111111111111111") and not private_data.passes_luhn("4111111111111112")
 
 
+@pytest.mark.parametrize(("text", "kind", "want"), [
+    # numbers, secrets and places made up for the test
+    ("My SSN is 123-45-6789.", "account", "123-45-6789"),
+    ("account number 12345678 and", "account", "12345678"),
+    ("IBAN: DE89 3704 0044 0532 0130 00 was used", "account", "DE89 3704 0044 0532 0130 00"),
+    ("passport no. X1234567.", "account", "X1234567"),
+    ("token=abcdefghijkl", "secret", "abcdefghijkl"),
+    ("Password: hunter2!x", "secret", "hunter2!x"),
+    ("at 12 Oak Street, Springfield, IL 62704 now", "address", "12 Oak Street, Springfield, IL 62704"),
+    ("IBAN DE00 3704 0044 0532 0130 00", "account", None),
+    ("the account of 1984", "account", None),
+    ("a token of appreciation", "secret", None),
+    ("The secret: ingredients matter, a password is required", "secret", None),
+    ("in 1990 the street", "address", None),
+])
+def test_announced_identifiers_secrets_and_addresses(text, kind, want):
+    assert [text[a:b] for a, b in private_data.find_spans(text)[kind]] == ([want] if want else [])
+
+
+def test_private_data_of_odd_rows(docs, none):
+    found = {r["doc_id"]: r["private"] for r in private_data.find_private_data(docs).collect()}
+    assert found[60]["spans"] == found[61]["spans"] == "" and found[60]["base_sha256"] == hashlib.sha256(b"").hexdigest()
+    assert private_data.find_private_data(docs).count() == docs.count() and private_data.find_private_data(none).count() == 0
+
+
 def test_packing_holds_every_length_once_within_capacity():
     rng = random.Random(3)
     counts = Counter(rng.randint(1, 50) for _ in range(400))
@@ -221,6 +246,38 @@ def test_scores_equal_counted_words(docs, none):
     assert ngram_model.score_documents(none, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_scores_equal_a_counted_model(docs, order):
+    """The same smoothing over plain counters; quantising moves a probability by 3 % at most for each order."""
+    counts, trust = Counter(), ngram_model.HALF_TRUST
+    rows = [(r["doc_id"], [None, *(r["text"] or "").split(), None]) for r in docs.collect()]
+    for i, words in rows:
+        if i % 3:
+            counts.update((w,) for w in words[1:])
+            counts.update(tuple(words[at - n + 1 : at + 1]) for n in range(2, order + 1) for at in range(max(n - 1, 1), len(words)))
+    single = {k: c for k, c in counts.items() if len(k) == 1}
+    total, once = sum(single.values()), sum(c == 1 for c in single.values())
+    unseen = (once + 1) / (total + 2)
+    found = {r["id"]: r["score"] for r in ngram_model.score_documents(docs, F.col("doc_id") % 3 != 0, order=order).collect()}
+    for i, words in rows:
+        score = 0.0
+        for at in range(1, len(words)):
+            p = (1 - unseen) * counts[(words[at],)] / total if counts[(words[at],)] else unseen
+            for n in range(2, min(order, at + 1) + 1):
+                gram = tuple(words[at - n + 1 : at + 1])
+                p = (counts[gram] + trust * p) / (counts[gram[:-1]] + trust)
+            score += math.log10(p)
+        assert found[i] == pytest.approx(score, abs=0.014 * (order - 1) * len(words))
+
+
+def test_a_frequent_pair_keeps_its_probability_in_a_larger_corpus():
+    keys = np.array([5 << 20 | 7, 5 << 20 | 9], np.uint64)
+    for size in (1e4, 1e9, 1e14):
+        trie = ngram_model.Trie(keys, np.array([0.9, 0.1]) * size, np.full(2, size))
+        found = ngram_model.unquantised(trie.find(np.append(keys, np.uint64(5 << 20 | 8)), trie.pointers.values()))
+        assert found == pytest.approx([0.9, 0.1, 0], rel=0.04)
+
+
 def test_rising_sequences_survive_their_code():
     values = np.unique(np.random.default_rng(4).integers(0, 1 << 40, 1000, dtype=np.uint64))
     assert (ngram_model.Monotone(values, 1 << 40).values() == values).all()
@@ -245,6 +302,17 @@ def test_one_rare_word_in_common_is_no_likeness(spark):
     assert found[0] < 0.5
 
 
+def test_texts_on_both_sides_of_the_least_number_of_band_terms_are_alike(spark):
+    """Two texts share 24 of 25 words; one has five terms in the band, the other four."""
+    common = [f"c{i}" for i in range(20)]
+    rows = [(0, " ".join(common + [f"r{i}" for i in range(5)])), (1, " ".join(common + [f"r{i}" for i in range(4)] + ["c20"]))]
+    rows += [(i, " ".join(common + ["c20"])) for i in range(2, 40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    found = {r["doc_id"]: r for r in fingerprints.compare_with_edits(table).collect()}
+    assert "band" in found[0]["fingerprint"] and "band" not in found[1]["fingerprint"]
+    assert found[0]["near_next"] > 0.7
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.integers(-50, 50, (300, 20)).astype(float)
