@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,15 +105,28 @@ def unquantised(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, np.exp(STEP * (1 - levels.astype(float))), 0.0)
 
 
-def _five(keys: np.ndarray) -> bytes:
-    """40-bit keys as five bytes each."""
-    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
+def packed(values: np.ndarray, width: int | None = None) -> bytes:
+    """Compressed values, of which the lowest ``width`` bytes count: first the lowest byte of each, then the next, as bytes of one place are alike."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize)[:, :width].T
+    return zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
-def _from_five(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 5, 8), np.uint8)
-    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return out.view("<u8").ravel()
+def unpacked(data: bytes, kind: type, width: int | None = None) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width or size, -1)
+    out = np.zeros((planes.shape[1], size), np.uint8)
+    out[:, : len(planes)] = planes.T
+    return out.view(kind).ravel()
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, a place of each, and the number of every key among them."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])[: len(keys)]
+    of = np.empty(len(keys), np.int64)
+    of[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], of
 
 
 class Words:
@@ -144,8 +158,7 @@ class Sequences:
             context = mix64(context * END ^ hashes[self.at - back])
         successor = mix64(context ^ hashes[self.at] * END)
         shard = ((context >> np.uint64(HALF)) + (successor >> np.uint64(60))) % np.uint64(block.n_shards)
-        self.keys, self.first, self.of = np.unique(
-            shard << np.uint64(2 * HALF) | (context & LOW) << np.uint64(HALF) | successor & LOW, return_index=True, return_inverse=True)
+        self.keys, self.first, self.of = distinct(shard << np.uint64(2 * HALF) | (context & LOW) << np.uint64(HALF) | successor & LOW)
         self.bounds = np.searchsorted(self.keys, np.arange(block.n_shards + 1, dtype=np.uint64) << np.uint64(2 * HALF))
 
 
@@ -156,7 +169,7 @@ class Model:
         self.block, self.counts = block, np.zeros(len(block.words), np.int64)
         for x in answers:
             if x["order"] == 1:
-                self.counts[block.part(x["shard"])] = np.frombuffer(x["found"], np.int64)
+                self.counts[block.part(x["shard"])] = unpacked(x["found"], np.int64)
         tokens, known, once = (totals[x] for x in ("tokens", "known", "once"))
         self.base = np.log10((self.counts + 1) / (tokens + known + 1))
         # unknown words together get the share that words seen once have among all tokens
@@ -173,7 +186,7 @@ class Model:
         sequences = Sequences(self.block, order)
         levels = np.zeros(len(sequences.keys), np.uint16)
         for x in answers:
-            levels[sequences.bounds[x["shard"]] : sequences.bounds[x["shard"] + 1]] = np.frombuffer(x["found"], np.uint16)
+            levels[sequences.bounds[x["shard"]] : sequences.bounds[x["shard"] + 1]] = unpacked(x["found"], np.uint16)
         at, own = sequences.at, unquantised(levels)[sequences.of]
         context = self.seen[at - 1] + HALF_TRUST
         self.probability[at] = np.minimum(own + HALF_TRUST / context * self.probability[at], 1)
@@ -184,24 +197,24 @@ class Model:
 
 def count_words(shard: pa.Table) -> pa.Table:
     """Adds up what all blocks say of a shard's words, and answers each block in the order it asked."""
-    asked = [np.frombuffer(x, np.uint64) for x in shard.column("keys").to_pylist()]
+    asked = [unpacked(x, np.uint64) for x in shard.column("keys").to_pylist()]
     words, of = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.bincount(of, np.concatenate([np.frombuffer(x, np.uint32) for x in shard.column("counts").to_pylist()]), len(words)).astype(np.int64)
+    counts = np.bincount(of, np.concatenate([unpacked(x, np.uint32) for x in shard.column("counts").to_pylist()]), len(words)).astype(np.int64)
     found = np.split(counts[of], np.cumsum([len(x) for x in asked])[:-1])
     return pa.table({
-        "block": shard.column("block"), "shard": shard.column("shard"), "found": [x.tobytes() for x in found],
+        "block": shard.column("block"), "shard": shard.column("shard"), "found": [packed(x) for x in found],
         "tokens": [int(counts.sum())] * len(shard), "known": [int((counts > 0).sum())] * len(shard), "once": [int((counts == 1).sum())] * len(shard)})
 
 
 def search_trie(shard: pa.Table) -> pa.Table:
     """Builds a shard's trie from what all blocks have seen, and looks up what each of them asks."""
-    asked = [_from_five(x) for x in shard.column("keys").to_pylist()]
-    keys, first, of = np.unique(np.concatenate(asked), return_index=True, return_inverse=True)
-    joined = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in shard.column(name).to_pylist()])
+    asked = [unpacked(x, np.uint64, 5) for x in shard.column("keys").to_pylist()]
+    keys, first, of = distinct(np.concatenate(asked))
+    joined = lambda name, kind: np.concatenate([unpacked(x, kind) for x in shard.column(name).to_pylist()])
     counts, contexts = np.bincount(of, joined("counts", np.uint32), len(keys)), joined("contexts", np.float32)[first]
     trie = Trie(keys[counts > 0], counts[counts > 0], contexts[counts > 0])
     firsts = trie.pointers.values()
-    return pa.table({"block": shard.column("block"), "shard": shard.column("shard"), "found": [trie.find(x, firsts).tobytes() for x in asked]})
+    return pa.table({"block": shard.column("block"), "shard": shard.column("shard"), "found": [packed(trie.find(x, firsts)) for x in asked]})
 
 
 def score_documents(documents: DataFrame, learn: Column, text: str = "text", key: str = "doc_id", order: int = ORDER) -> DataFrame:
@@ -231,7 +244,7 @@ def score_documents(documents: DataFrame, learn: Column, text: str = "text", key
                 words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
                 ends = pa.array([0, part.stop - part.start], pa.int32())
                 lists = [pa.ListArray.from_arrays(ends, x[part]) for x in (batch.column("id"), batch.column("learn"))]
-                binaries = [pa.array([x.tobytes()]) for x in (np.concatenate(lengths).astype(np.int64), words, tokens.astype(np.uint32))]
+                binaries = [pa.array([packed(x)]) for x in (np.concatenate(lengths).astype(np.int64), words, tokens.astype(np.uint32))]
                 yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *lists, *binaries], names=["block", "ids", "learn", "lengths", "words", "tokens"])
                 first, number = part.stop, number + 1
 
@@ -244,8 +257,8 @@ def score_documents(documents: DataFrame, learn: Column, text: str = "text", key
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i].as_py() for name in batch.schema.names if name not in ("ids", "learn")}
                 row |= {name: batch.column(name)[i].values for name in ("ids", "learn") if name in batch.schema.names}
-                lengths = np.frombuffer(row["lengths"], np.int64)
-                block = Words(np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.uint32), lengths, n_shards)
+                lengths = unpacked(row["lengths"], np.int64)
+                block = Words(unpacked(row["words"], np.uint64), unpacked(row["tokens"], np.uint32), lengths, n_shards)
                 yield row, np.repeat(row["learn"].to_numpy(zero_copy_only=False).astype(float), lengths), block
 
     def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,7 +266,7 @@ def score_documents(documents: DataFrame, learn: Column, text: str = "text", key
             counts = np.bincount(block.tokens, learned, len(block.words)).astype(np.uint32)
             for shard in range(n_shards):
                 if len(own := block.part(shard)):
-                    yield pa.RecordBatch.from_pydict({"shard": [shard], "block": [row["block"]], "keys": [block.words[own].tobytes()], "counts": [counts[own].tobytes()]})
+                    yield pa.RecordBatch.from_pydict({"shard": [shard], "block": [row["block"]], "keys": [packed(block.words[own])], "counts": [packed(counts[own])]})
 
     asked = blocks.select("block", "learn", "lengths", "words", "tokens").mapInArrow(ask_words, "shard long, block long, keys binary, counts binary")
     found = saved(asked.groupBy("shard").applyInArrow(count_words, "block long, shard long, found binary, tokens long, known long, once long"), "word_counts")
@@ -275,8 +288,8 @@ def score_documents(documents: DataFrame, learn: Column, text: str = "text", key
                     own = slice(*sequences.bounds[shard : shard + 2])
                     if own.start < own.stop:
                         yield pa.RecordBatch.from_pydict({
-                            "shard": [shard], "block": [row["block"]], "keys": [_five(sequences.keys[own])],
-                            "counts": [counts[own].tobytes()], "contexts": [contexts[own].tobytes()]})
+                            "shard": [shard], "block": [row["block"]], "keys": [packed(sequences.keys[own], 5)],
+                            "counts": [packed(counts[own])], "contexts": [packed(contexts[own])]})
         return ask
 
     for longer in range(2, order + 1):
