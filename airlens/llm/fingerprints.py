@@ -134,6 +134,7 @@ def compare_with_edits(documents: DataFrame, text: str = "text", key: str = "doc
 
     Returns ``key``, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited
     and near_next. A null text is empty. Equal texts have equal fingerprints.
+    Repeated rows each stay; an empty table gives no rows.
     """
     band = band_terms(documents, text)
     rows = documents.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))

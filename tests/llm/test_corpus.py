@@ -149,6 +149,13 @@ def test_repeated_sentences_go_wherever_lines_break(spark):
     assert found == {1: (rows[0][1], 0), 2: ("New one. Last one.", 2), 3: ("", 1), 4: (rows[3][1], 0), 5: ("Top.\nEnd.", 1), 6: ("A. B. C.", 0), 7: ("A. B. C. D.", 0)}
 
 
+def test_repeated_lines_of_odd_rows(docs, none):
+    """Repeated rows each stay, with short texts as they were."""
+    found = [r["row"] for r in line_dedup.remove_repeated_lines(docs).collect()]
+    assert len(found) == docs.count() and [r["text"] for r in found if r["doc_id"] == 62] == ["12 !?"] * 2
+    assert line_dedup.remove_repeated_lines(none).count() == 0
+
+
 def test_near_duplicate_classes_equal_brute_force(docs, none):
     rows = sorted({(r["doc_id"], r["text"]) for r in docs.collect()}, key=lambda r: r[0])
 
@@ -294,6 +301,16 @@ def test_fingerprints_follow_the_text(docs):
         assert (found[i]["near_next"] == 1) >= (text == rows[(n + 1) % len(rows)][1])
 
 
+def test_fingerprints_of_odd_rows(docs, none):
+    """Null and empty texts are equal, repeated rows stay and are equal, and an empty table gives no rows."""
+    found = fingerprints.compare_with_edits(docs).collect()
+    assert len(found) == docs.count()
+    prints = {i: {r["fingerprint"] for r in found if r["doc_id"] == i} for i in (60, 61, 62)}
+    assert prints[60] == prints[61] != prints[62] and len(prints[62]) == 1
+    assert all(0 <= r[x] <= 1 for r in found for x in ("near_edited", "near_next"))
+    assert fingerprints.compare_with_edits(none).count() == 0
+
+
 def test_one_rare_word_in_common_is_no_likeness(spark):
     common = [f"a{i}" for i in range(6)], [f"b{i}" for i in range(6)]
     texts = [" ".join(common[i % 2] + (["rare"] if i < 2 else [])) for i in range(20)]
