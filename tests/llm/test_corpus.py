@@ -132,6 +132,19 @@ def test_mix_comes_near_its_targets(docs, none):
     assert mixing.mix(none).count() == 0
 
 
+def test_moments_follow_the_words_read_before(spark):
+    # Made-up documents of very unequal length: one holds most words of its source.
+    lengths = [(i, "ab"[i % 2], 5000 if i == 8 else 1 + i % 7) for i in range(60)]
+    docs = spark.createDataFrame([(i, s, "w " * n) for i, s, n in lengths], "doc_id long, source string, text string")
+    rows = mixing.mix(docs).collect()
+    for source, tilt in (("a", -0.5), ("b", 0.0)):
+        read = sorted((m, r["size"], r["target"]) for r in rows if r["row"]["source"] == source for m in r["positions"])
+        words = 0
+        for m, size, target in read:
+            assert ((1 - tilt) * m + tilt * m * m) * target == pytest.approx(words, abs=1e-6)
+            words += size
+
+
 def test_repeated_lines_lose_later_windows_only(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\nb\nc\nd\ny"), (3, "b\nc\nq"), (4, None), (5, ""), (6, "m\nm\nm\nm")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
