@@ -5,8 +5,15 @@ A station has no identifier of its own; its coordinates stand in for one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airlens.functions.time import MICROS_PER_HOUR, hour_index, hour_start, hours_before, instant, to_utc_datetime
 from airlens.schema import READING_COLUMNS
@@ -98,6 +105,85 @@ def pollutant_correlation(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def _ranks_in_spans(levels: list[np.ndarray], first: np.ndarray, last: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """How many of the values at positions first .. last - 1 are less than ``below``, for each span.
+
+    ``levels`` holds for each bit of the values, from the highest, the running number of zeros (see ``_levels``).
+    """
+    found = np.zeros(len(first), np.int64)
+    for bit, zeros in zip(range(len(levels) - 1, -1, -1), levels):
+        a, b, one = zeros[first], zeros[last], (below >> bit) & 1 == 1
+        found += np.where(one, b - a, 0)
+        first, last = np.where(one, first - a + zeros[-1], a), np.where(one, last - b + zeros[-1], b)
+    return found
+
+
+def _values_in_spans(levels: list[np.ndarray], first: np.ndarray, last: np.ndarray, nth: np.ndarray) -> np.ndarray:
+    """The value that is ``nth`` (from 0) in order of size among those at positions first .. last - 1, for each span."""
+    found = np.zeros(len(first), np.int64)
+    for bit, zeros in zip(range(len(levels) - 1, -1, -1), levels):
+        a, b = zeros[first], zeros[last]
+        one = nth >= b - a
+        nth = np.where(one, nth - (b - a), nth)
+        found |= one.astype(np.int64) << bit
+        first, last = np.where(one, first - a + zeros[-1], a), np.where(one, last - b + zeros[-1], b)
+    return found
+
+
+def _levels(values: np.ndarray, n_bits: int) -> list[np.ndarray]:
+    """A wavelet matrix: the values are dealt by each bit in turn, zeros first, and zeros are counted up to each place."""
+    levels = []
+    for bit in range(n_bits - 1, -1, -1):
+        one = (values >> bit) & 1 == 1
+        levels.append(np.append(0, np.cumsum(~one)))
+        values = np.concatenate([values[~one], values[one]])
+    return levels
+
+
+def judge_series(series: np.ndarray, at: np.ndarray, aqi: np.ndarray, reach: int, least: int, factor: float) -> tuple[np.ndarray, ...]:
+    """Positions of suspect readings, with the median of their surroundings and its median deviation.
+
+    Readings are sorted by ``series`` and time. The work for a reading doesn't depend on the number of its surroundings.
+    """
+    order = np.unique(at)
+    width = len(order) + 1
+    place = series * width + np.searchsorted(order, at)
+    first = np.searchsorted(place, series * width + np.searchsorted(order, at - reach, "left"), "left")
+    last = np.searchsorted(place, series * width + np.searchsorted(order, at + reach, "right"), "left")
+    which = np.flatnonzero(last - first >= least)
+    first, last, size = first[which], last[which], (last - first)[which]
+    low = int(aqi.min(initial=0))
+    span = int(aqi.max(initial=0)) - low
+    levels = _levels(aqi - low, max(span.bit_length(), 1))
+    top = 1 << len(levels)
+
+    # Twice the median, counted from ``low``, so that all is exact in whole numbers.
+    middle = _values_in_spans(levels, first, last, (size - 1) // 2) + _values_in_spans(levels, first, last, size // 2)
+
+    def within(radius, rows):
+        """How many surroundings differ from the median by at most half of ``radius``."""
+        upper = np.clip((middle[rows] + radius) // 2 + 1, 0, top)
+        lower = np.clip(-((radius - middle[rows]) // 2), 0, top)
+        count = lambda below: np.where(below == top, size[rows], _ranks_in_spans(levels, first[rows], last[rows], np.minimum(below, top - 1)))
+        return count(upper) - count(lower)
+
+    # Half of the surroundings must lie nearer to the median than a suspect reading by the factor; few readings are left then.
+    off = np.abs(2 * (aqi[which] - low) - middle)
+    rows = np.flatnonzero((off > 0) & (within((off / factor).astype(np.int64), np.arange(len(which))) >= (size + 1) // 2))
+
+    def nth_deviation(nth):
+        a, b = np.full(len(rows), -1), np.full(len(rows), 2 * top)
+        while len(rows) and (b - a).max() > 1:
+            half = (a + b) // 2
+            enough = within(half, rows) > nth
+            a, b = np.where(enough, a, half), np.where(enough, half, b)
+        return b
+
+    spread = (nth_deviation((size[rows] - 1) // 2) + nth_deviation(size[rows] // 2)) / 4.0
+    suspect = off[rows] / 2.0 > factor * spread
+    return which[rows][suspect], middle[rows][suspect] / 2.0 + low, spread[suspect]
+
+
 def suspect_readings(cleaned: DataFrame, hours: int = 12, least: int = 5, factor: float = 10.0) -> DataFrame:
     """Readings far out of line with their own station's surrounding hours, as a sensor fault gives them.
 
@@ -111,18 +197,44 @@ def suspect_readings(cleaned: DataFrame, hours: int = 12, least: int = 5, factor
     reach = hours * MICROS_PER_HOUR
     length = 20 * reach
     block = lambda at: F.floor(at / F.lit(length))
-    series = cleaned.dropna(subset=["ts", "lat", "lon", "pollutant", "aqi"]).withColumn("at", F.unix_micros("ts"))
+    columns = [c for c in READING_COLUMNS if c not in ("state", "category")]
+    keys = ["lat", "lon", "pollutant", "block"]
+    series = cleaned.dropna(subset=["ts", "lat", "lon", "pollutant", "aqi"]).select(*columns, F.unix_micros("ts").alias("at"))
     series = series.withColumn("block", F.explode(F.sequence(block(F.col("at") - reach), block(F.col("at") + reach))))
-    near = Window.partitionBy("lat", "lon", "pollutant", "block").orderBy("at").rangeBetween(-reach, reach)
-    middle = lambda values: (F.element_at(values, F.floor((F.size(values) + 1) / 2).cast("int"))
-                             + F.element_at(values, F.floor(F.size(values) / 2).cast("int") + 1)) / 2.0
-    judged = (
-        series.withColumn("near", F.sort_array(F.collect_list("aqi").over(near)))
-        .where((F.col("block") == block(F.col("at"))) & (F.size("near") >= least))
-        .withColumn("expected_aqi", middle(F.col("near")))
-        .withColumn("off", F.sort_array(F.transform("near", lambda x: F.abs(x - F.col("expected_aqi")))))
-        .withColumn("spread", middle(F.col("off")))
-    )
-    return judged.where(F.abs(F.col("aqi") - F.col("expected_aqi")) > F.lit(factor) * F.col("spread")).select(
-        *[c for c in READING_COLUMNS if c not in ("state", "category")], "expected_aqi", "spread"
-    )
+    series = series.withColumn("own", F.col("block") == block(F.col("at")))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Judges all series that a batch completes; the last one waits for the next batch."""
+        waiting: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            if batch is not None and not batch.num_rows:
+                continue
+            complete = None
+            if batch is None:
+                complete, waiting = waiting, []
+            else:
+                last = batch.slice(batch.num_rows - 1).select(keys).to_pylist()[0]
+                same = np.ones(batch.num_rows, bool)
+                for key in keys:
+                    same &= pc.equal(batch[key], pa.scalar(last[key], batch[key].type)).to_numpy(zero_copy_only=False)
+                begin = int(np.argmax(same))
+                joined = waiting and waiting[-1].slice(waiting[-1].num_rows - 1).select(keys).to_pylist()[0] == last
+                if begin == 0 and joined:
+                    waiting.append(batch)
+                    continue
+                complete, waiting = [*waiting, batch.slice(0, begin)], [batch.slice(begin)]
+            if not sum(part.num_rows for part in complete):
+                continue
+            rows = pa.Table.from_batches(complete).combine_chunks()
+            changes = np.zeros(rows.num_rows, np.int64)
+            for key in keys:
+                changes[1:] |= pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy()
+            found, expected, spread = judge_series(
+                np.cumsum(changes), rows["at"].to_numpy(), rows["aqi"].to_numpy().astype(np.int64), reach, least, factor)
+            own = rows["own"].to_numpy()[found]
+            judged = rows.select(columns).take(pa.array(found[own]))
+            judged = judged.append_column("expected_aqi", pa.array(expected[own])).append_column("spread", pa.array(spread[own]))
+            yield from judged.to_batches()
+
+    schema = T.StructType([*series.select(*columns).schema.fields, T.StructField("expected_aqi", T.DoubleType()), T.StructField("spread", T.DoubleType())])
+    return series.repartition(*keys).sortWithinPartitions(*keys, "at").mapInArrow(judge, schema)

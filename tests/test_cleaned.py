@@ -1,6 +1,8 @@
 """Cleaning and the reports on cleaned readings, on small tables with hand-written results."""
 
 import datetime as dt
+import random
+import statistics
 
 import numpy as np
 import pytest
@@ -162,3 +164,27 @@ def test_forecast_errs_less_than_the_mean_on_unseen_hours(spark, sf_dir, as_of):
 
     errors = forecast.forecast_errors(readings_table(spark, sf_dir), as_of).first()
     assert errors.n_readings > 1000 and errors.forecast_error < 0.9 * errors.mean_error
+
+
+def test_suspect_readings_of_busy_series_in_small_batches(spark):
+    # Readings made up for the test: three series, one of them busy, with a few faults.
+    rng = random.Random(4)
+    start = dt.datetime(2026, 6, 9, tzinfo=dt.timezone.utc)
+    rows = [(i, start + dt.timedelta(minutes=rng.randrange(6000)), "A", "CA", 1.0, float(rng.choice([2, 2, 2, 3, 4])), "O3",
+             900 if i % 50 == 0 else rng.choice([40, 41, 41, 42, 47]), None) for i in range(600)]
+    want = {}
+    for row in rows:
+        near = [r[7] for r in rows if r[5] == row[5] and abs(r[1] - row[1]) <= dt.timedelta(hours=12)]
+        expected = statistics.median(near)
+        spread = statistics.median(abs(x - expected) for x in near)
+        if len(near) >= 5 and abs(row[7] - expected) > 10 * spread:
+            want[row[0]] = (expected, spread)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "7")
+    try:
+        found = stations.suspect_readings(spark.createDataFrame(rows, READINGS_SCHEMA))
+        assert "MapInArrow" in found._jdf.queryExecution().executedPlan().toString()
+        assert want and {r.reading_id: (r.expected_aqi, r.spread) for r in found.collect()} == want
+    finally:
+        spark.conf.set(name, before)
