@@ -28,8 +28,8 @@ def merge_feed_into_readings(readings: DataFrame, parsed_feed: DataFrame) -> Dat
     winners = (
         parsed_feed.where(F.col("reading_id").isNotNull())
         .groupBy("reading_id")
-        .agg(F.max_by(F.struct(*READING_COLUMNS), rank).alias("row"))
-        .select("row.*")
+        .agg(F.max(rank).alias("row"))
+        .select(*[f"row.{c}" for c in READING_COLUMNS])
     )
     kept = readings.select(*READING_COLUMNS).join(winners.select("reading_id"), "reading_id", "left_anti")
     return kept.unionByName(winners)
