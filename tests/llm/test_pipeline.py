@@ -85,6 +85,24 @@ def test_texts_are_encoded_as_the_tokenizer_does():
     assert list(packing.WordEncoder(tokenizer_path()).encode(odd)) == [np.array(x.ids, "<u4").tobytes() for x in plain]
 
 
+def test_the_encoder_forgets_words_that_do_not_return(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 1000)
+    rng = random.Random(6)
+    lines = ["often " + " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(10)) for _ in range(1000)]
+    encoder = packing.WordEncoder(tokenizer_path())
+    plain = Tokenizer.from_file(tokenizer_path()).encode_batch(lines, add_special_tokens=False)
+    assert list(encoder.encode(lines)) == [np.array(x.ids, "<u4").tobytes() for x in plain]
+    assert "often" in encoder.known.recent
+    for memory in (encoder.known, encoder.parts):
+        assert len(memory.recent) + len(memory.older) < 4000
+
+
+def test_repeats_are_cut_once_however_the_result_is_filtered(spark):
+    docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
+    plan = corpus_pipeline.remove_repeated_passages(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_many_equal_pairs_are_one_filling():
     fillings = packing.solve({2000: 100_000, 30: 100_000}, 2048)
     assert len(fillings) == 1 and fillings[0].copies == 100_000
