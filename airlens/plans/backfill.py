@@ -4,8 +4,9 @@ One Spark job per hour and panel would be thousands of small jobs. Instead the
 hours are processed in chunks, and every panel is computed for all instants of
 a chunk at once. A reading belongs to the instants h with ``ts`` in
 ``(h - hours, h]`` (so later rows never leak into an earlier instant); rather
-than copying readings onto each instant, panels are reduced to small partial
-aggregates per hour first and only those are spread and combined. Each panel is
+than copying readings onto each instant, a few passes reduce the readings to small
+partial aggregates per hour, which all panels share, and only those are spread and
+combined. Nothing as large as the readings is cached or written. Each panel is
 written partitioned by snapshot key (instant, window and filters), under a folder
 of the run that wrote it. Once all panels of a chunk are written, its hours are
 recorded as finished: a restarted backfill does the missing hours only, and an hour
@@ -75,19 +76,68 @@ def _top_per_key(df: DataFrame, k: int, *order, keys=(KEY,)) -> DataFrame:
     return df.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
 
 
+def _sums():
+    return [
+        _count().alias("n"), F.count("aqi").alias("nv"), F.sum(F.col("aqi").cast("long")).alias("s"), F.max("aqi").alias("mx"),
+    ]
+
+
+def _total_sums():
+    return [F.sum("n").alias("n"), F.sum("nv").alias("nv"), F.sum("s").alias("s"), F.max("mx").alias("mx")]
+
+
+def bucket_groups(rows: DataFrame) -> DataFrame:
+    """Counts and AQI figures per bucket, clock hour, state, pollutant and category, for every panel made of sums."""
+    return rows.groupBy("bucket", hour_start(F.col("ts")).alias("hour_start"), "state", "pollutant", "category").agg(
+        *_sums(), F.min("aqi").alias("mn"), F.max("ts").alias("last_seen")
+    )
+
+
+def bucket_cities(fk: DataFrame) -> DataFrame:
+    """Per bucket and city: counts, AQI sum and the latest non-null value of each field."""
+    return fk.where(F.col("city").isNotNull()).groupBy("bucket", "city").agg(
+        *_sums(), *[latest_non_null(c) for c in READING_FIELDS]
+    )
+
+
+def newest_per_bucket(fk: DataFrame, cities: DataFrame, k: int) -> DataFrame:
+    """The newest ``k`` rows of each bucket.
+
+    ``k`` cities each have a latest reading, so the k-th newest of those bounds the
+    bucket's newest ``k`` rows from below, and only rows from there on are ranked. A
+    bucket with fewer cities has no bound; salts keep one task from sorting all of it.
+    """
+    latest = cities.select("bucket", F.col("ts.ts").alias("from_ts"), F.col("ts.reading_id").alias("from_id"))
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("from_ts"), F.desc("from_id")))
+    bounds = latest.withColumn("_rank", rank).where(F.col("_rank") == k).drop("_rank")
+    reached = (
+        F.col("from_ts").isNull()
+        | (F.col("ts") > F.col("from_ts"))
+        | ((F.col("ts") == F.col("from_ts")) & (F.col("from_id").isNull() | (F.col("reading_id") >= F.col("from_id"))))
+    )
+    # One bound for each hour of a chunk.
+    found = fk.join(F.broadcast(bounds), "bucket", "left").where(reached).drop("from_ts", "from_id")
+    newest = (F.desc("ts"), F.desc("reading_id"))
+    salted = found.withColumn("_salt", F.pmod(F.xxhash64("reading_id"), F.lit(RECENT_SALTS)))
+    per_salt = _top_per_key(salted, k, *newest, keys=("bucket", "_salt")).drop("_salt")
+    return _top_per_key(per_salt, k, *newest, keys=("bucket",))
+
+
 def keyed_panels(
-    rows: DataFrame, grid: DataFrame, start, end, hours: int,
+    rows: DataFrame, groups: DataFrame, cities: DataFrame, grid: DataFrame, start, end, hours: int,
     state=None, pollutant=None, series_pollutant=None,
 ) -> dict[str, DataFrame]:
     """All fourteen panels for every instant of ``grid``, each with an ``as_of`` column.
 
-    Every panel is first reduced to partial aggregates per bucket (the hour a row
-    first enters a window): counts and sums, latest-value structs, per-value
-    counts, distinct (bucket, city) pairs, and each bucket's newest 20 rows.
-    Only those small rows are spread over the instants that hold the bucket and
-    combined, so the readings themselves are never copied per instant.
+    Every panel starts from partial aggregates per bucket (the hour a row first
+    enters a window): ``groups`` of all rows, ``cities`` of the filtered rows, counts
+    per AQI value, and each bucket's newest 20 rows. Only those small rows are spread
+    over the instants that hold the bucket and combined, so the readings themselves
+    are never copied per instant.
     """
-    fk = rows.where(filter_predicate(state, pollutant))
+    kept = filter_predicate(state, pollutant)
+    fk = rows.where(kept)
+    fg = groups.where(kept)
     tz = rows.sparkSession.conf.get("spark.sql.session.timeZone")
 
     def over_span(df):
@@ -95,19 +145,18 @@ def keyed_panels(
 
     p: dict[str, DataFrame] = {}
 
-    sums = [_count().alias("n"), F.count("aqi").alias("nv"), F.sum(F.col("aqi").cast("long")).alias("s")]
-    head = over_span(fk.groupBy("bucket").agg(*sums, F.max("aqi").alias("mx"))).groupBy(KEY).agg(
+    head = over_span(fg.groupBy("bucket").agg(*_total_sums())).groupBy(KEY).agg(
         (F.sum("s") / F.sum("nv")).alias("avg_aqi"), F.max("mx").alias("max_aqi"), F.sum("n").alias("n_readings")
     )
 
-    def distinct_count(c):
-        pairs = fk.where(F.col(c).isNotNull()).select("bucket", c).distinct()
+    def distinct_count(df, c):
+        pairs = df.where(F.col(c).isNotNull()).select("bucket", c).distinct()
         return over_span(pairs).groupBy(KEY).agg(F.count_distinct(c).alias(f"n_{c}"))
 
     head = (
         grid.join(head, KEY, "left")
-        .join(distinct_count("city"), KEY, "left")
-        .join(distinct_count("state"), KEY, "left")
+        .join(distinct_count(cities, "city"), KEY, "left")
+        .join(distinct_count(fg, "state"), KEY, "left")
         .select(
             KEY, "avg_aqi", "max_aqi",
             F.coalesce("n_readings", F.lit(0)).cast("long").alias("n_readings"),
@@ -117,8 +166,9 @@ def keyed_panels(
     )
     p["headline_metrics"] = with_band(head, "avg_aqi")
 
-    latest = fk.where(F.col("city").isNotNull()).groupBy("bucket", "city").agg(*[latest_non_null(c) for c in READING_FIELDS])
-    snap = over_span(latest).groupBy(KEY, "city").agg(*[F.max(c).alias(c) for c in READING_FIELDS])
+    snap = over_span(cities.select("bucket", "city", *READING_FIELDS)).groupBy(KEY, "city").agg(
+        *[F.max(c).alias(c) for c in READING_FIELDS]
+    )
     p["city_snapshot"] = with_band(snap.select(KEY, "city", *[F.col(f"{c}.value").alias(c) for c in READING_FIELDS]), "aqi")
 
     values = over_span(fk.where(F.col("aqi").isNotNull()).groupBy("bucket", "aqi").agg(_count().alias("n")))
@@ -134,7 +184,7 @@ def keyed_panels(
         .select(KEY, "bin_start", (F.col("bin_start") + F.col("width")).cast("int").alias("bin_end"), "n_readings")
     )
 
-    cats = over_span(fk.groupBy("bucket", "category").agg(_count().alias("n"))).groupBy(KEY, "category").agg(
+    cats = over_span(fg.groupBy("bucket", "category").agg(F.sum("n").alias("n"))).groupBy(KEY, "category").agg(
         F.sum("n").alias("n_readings")
     )
     total = F.sum("n_readings").over(Window.partitionBy(KEY))
@@ -142,63 +192,55 @@ def keyed_panels(
         F.col("category").isNotNull()
     )
 
-    hod = fk.groupBy("bucket", hour_of_day(F.col("ts")).alias("hour_of_day")).agg(_count().alias("n"))
+    hod = fg.groupBy("bucket", hour_of_day(F.col("hour_start")).alias("hour_of_day")).agg(F.sum("n").alias("n"))
     p["hour_of_day_counts"] = over_span(hod).groupBy(KEY, "hour_of_day").agg(F.sum("n").alias("n_readings"))
 
-    prof = fk.where(F.col("pollutant").isNotNull()).groupBy("bucket", "pollutant").agg(
-        *sums, F.max("ts").alias("last_seen")
+    prof = fg.where(F.col("pollutant").isNotNull()).groupBy("bucket", "pollutant").agg(
+        *_total_sums(), F.max("last_seen").alias("last_seen")
     )
     prof = over_span(prof).groupBy(KEY, "pollutant").agg(
         (F.sum("s") / F.sum("nv")).alias("avg_aqi"), F.sum("n").alias("n_readings"), F.max("last_seen").alias("last_seen")
     )
     p["pollutant_profile"] = with_band(prof, "avg_aqi")
     p["series_options"] = (
-        over_span(fk.where(F.col("pollutant").isNotNull()).select("bucket", "pollutant").distinct())
+        over_span(fg.where(F.col("pollutant").isNotNull()).select("bucket", "pollutant").distinct())
         .select(KEY, "pollutant").distinct()
     )
 
-    cities = over_span(fk.where(F.col("city").isNotNull()).groupBy("bucket", "city").agg(*sums))
-    cities = cities.groupBy(KEY, "city").agg((F.sum("s") / F.sum("nv")).alias("avg_aqi"))
-    p["top_cities"] = _top_per_key(cities, 10, F.desc_nulls_last("avg_aqi"), F.asc("city")).select(
+    means = over_span(cities.select("bucket", "city", "nv", "s")).groupBy(KEY, "city").agg(
+        (F.sum("s") / F.sum("nv")).alias("avg_aqi")
+    )
+    p["top_cities"] = _top_per_key(means, 10, F.desc_nulls_last("avg_aqi"), F.asc("city")).select(
         KEY, "city", "avg_aqi", band_emoji(F.col("avg_aqi")).alias("band_emoji")
     )
 
-    # Each bucket's newest 20 rows (salted, so no task sorts a whole hour), then the
-    # newest 20 of the candidates of every bucket an instant holds.
-    newest = (F.desc("ts"), F.desc("reading_id"))
-    salted = fk.withColumn("_salt", F.pmod(F.xxhash64("reading_id"), F.lit(RECENT_SALTS)))
-    per_salt = _top_per_key(salted, 20, *newest, keys=("bucket", "_salt")).drop("_salt")
-    per_bucket = _top_per_key(per_salt, 20, *newest, keys=("bucket",))
+    # The newest 20 of the candidates of every bucket an instant holds.
     cols = ["reading_id", "ts", "city", "state", "pollutant", "aqi", "category"]
-    p["recent_readings"] = _top_per_key(over_span(per_bucket.select("bucket", *cols)), 20, *newest).select(
+    p["recent_readings"] = _top_per_key(
+        over_span(newest_per_bucket(fk, cities, 20).select("bucket", *cols)), 20, F.desc("ts"), F.desc("reading_id")
+    ).select(
         KEY, "reading_id", utc_minute_label(F.col("ts"), tz).alias("ts_label"),
         "city", "state", "pollutant", "aqi", "category", band_emoji(F.col("aqi")).alias("band_emoji"),
     )
 
-    valid = rows.where(F.col("aqi").isNotNull())
-    states = over_span(valid.groupBy("bucket", "state").agg(
-        _count().alias("n"), F.sum(F.col("aqi").cast("long")).alias("s"), F.max("aqi").alias("mx"), F.min("aqi").alias("mn")
-    )).groupBy(KEY, "state").agg(
-        F.sum("n").alias("n_readings"), (F.sum("s") / F.sum("n")).alias("avg_aqi"),
+    valid = groups.where(F.col("nv") > 0)
+    states = over_span(valid.groupBy("bucket", "state").agg(*_total_sums(), F.min("mn").alias("mn"))).groupBy(KEY, "state").agg(
+        F.sum("nv").alias("n_readings"), (F.sum("s") / F.sum("nv")).alias("avg_aqi"),
         F.max("mx").alias("max_aqi"), F.min("mn").alias("min_aqi"),
     )
     p["state_summary"] = states
     p["top_states"] = _top_per_key(states, 10, F.desc("avg_aqi"), F.asc_nulls_last("state"))
-    p["pollutant_summary"] = over_span(valid.groupBy("bucket", "pollutant").agg(
-        _count().alias("n"), F.sum(F.col("aqi").cast("long")).alias("s"), F.max("aqi").alias("mx")
-    )).groupBy(KEY, "pollutant").agg(
-        F.sum("n").alias("n_readings"), (F.sum("s") / F.sum("n")).alias("avg_aqi"), F.max("mx").alias("max_aqi")
+    p["pollutant_summary"] = over_span(valid.groupBy("bucket", "pollutant").agg(*_total_sums())).groupBy(KEY, "pollutant").agg(
+        F.sum("nv").alias("n_readings"), (F.sum("s") / F.sum("nv")).alias("avg_aqi"), F.max("mx").alias("max_aqi")
     )
 
-    series = rows if series_pollutant is None else rows.where(F.col("pollutant") == F.lit(series_pollutant))
-    hourly = series.groupBy("bucket", hour_start(F.col("ts")).alias("hour_start"), "pollutant").agg(*sums)
+    series = groups if series_pollutant is None else groups.where(F.col("pollutant") == F.lit(series_pollutant))
+    hourly = series.groupBy("bucket", "hour_start", "pollutant").agg(*_total_sums())
     p["hourly_series"] = over_span(hourly).groupBy(KEY, "hour_start", "pollutant").agg(
         (F.sum("s") / F.sum("nv")).alias("avg_aqi"), F.sum("n").alias("n_readings")
     )
 
-    counts = rows.groupBy("bucket").agg(
-        _count().alias("w"), F.count_if(filter_predicate(state, pollutant)).alias("f")
-    )
+    counts = groups.groupBy("bucket").agg(F.sum("n").alias("w"), F.sum(F.when(kept, F.col("n")).otherwise(0)).alias("f"))
     status = over_span(counts).groupBy(KEY).agg(F.sum("w").alias("window_rows"), F.sum("f").alias("filtered_rows"))
     status = grid.join(status, KEY, "left").select(
         KEY,
@@ -283,7 +325,11 @@ def _write_chunk(readings: DataFrame, root: str, start, end, settings: tuple, pa
     hour = F.lpad(hour_of_day(F.col(KEY)).cast("string"), 2, "0")
     snapshot = F.concat(day, F.lit("T"), hour, F.lit(_settings_part(settings)))
     grid = hour_grid(spark, start, end)
-    rows = rows_for_span(readings, start, end, settings[0]).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows_for_span(readings, start, end, settings[0])
+    shared = [
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        for df in (bucket_groups(rows), bucket_cities(rows.where(filter_predicate(*settings[1:3]))))
+    ]
 
     def write(item):
         name, df = item
@@ -300,10 +346,12 @@ def _write_chunk(readings: DataFrame, root: str, start, end, settings: tuple, pa
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         try:
-            panels = keyed_panels(rows, grid, start, end, *settings)
+            list(pool.map(DataFrame.count, shared))  # computed once, before the panels ask for them all at once
+            panels = keyed_panels(rows, *shared, grid, start, end, *settings)
             list(pool.map(write, panels.items()))
         finally:
-            rows.unpersist()
+            for df in shared:
+                df.unpersist()
         counts = None
         for name in PANEL_NAMES:
             written = spark.read.schema(f"{KEY} timestamp").parquet(f"{root}/{name}/run={run}").groupBy(KEY).agg(_count().alias("n"))

@@ -141,3 +141,36 @@ def test_backfill_contents_equal_snapshot_contents(spark, scratch_dir):
             want = spark.read.parquet(panels.panel_path(snap_root, name, key))
             got = backfill.read_panel(spark, root, name).where(F.col("as_of") == instant(h)).select(*want.columns)
             assert _norm(got.collect()) == _norm(want.collect()), (name, h)
+
+
+def test_backfill_keeps_far_fewer_rows_than_it_reads(spark, scratch_dir, monkeypatch):
+    hour = dt.datetime(2024, 1, 31, 1, tzinfo=UTC)
+    # Readings made up for the test: 5,000 of three cities within one hour.
+    readings = project_readings(edge_source_frame(spark)).where("city IS NOT NULL AND aqi IS NOT NULL").limit(1)
+    readings = readings.crossJoin(spark.range(5000)).select(
+        F.col("id").alias("reading_id"), instant(hour).alias("ts"), F.concat(F.lit("city "), F.col("id") % 3).alias("city"),
+        *readings.columns[3:])
+    kept = []
+    persist = type(readings).persist
+    monkeypatch.setattr(type(readings), "persist", lambda df, *level: kept.append(df.count()) or persist(df, *level))
+    got = _backfilled(backfill.panel_backfill(readings, scratch_dir, hour, hour))
+    assert got[(hour, "recent_readings")] == 20 and got[(hour, "city_snapshot")] == 3
+    assert kept and sum(kept) < 10
+
+
+def test_newest_rows_of_an_hour_with_ties_and_missing_ids(spark):
+    hours = [dt.datetime(2024, 1, 31, h, tzinfo=UTC) for h in (1, 2)]
+    # Made up for the test: ids repeat or are missing, instants tie, and the second hour has fewer cities than rows asked for.
+    rows = [(hours[0], i % 7 and i // 2, hours[0] - dt.timedelta(minutes=i % 3), f"c{i % 5}") for i in range(60)]
+    rows += [(hours[0], None, hours[0], f"c{i}") for i in range(2)]
+    rows += [(hours[1], i, hours[1] - dt.timedelta(minutes=i % 4), "c0" if i % 2 else None) for i in range(30)]
+    df = spark.createDataFrame(rows, "bucket timestamp, reading_id long, ts timestamp, city string").select(
+        "*", *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("state", "string"), ("lat", "double"), ("lon", "double"), ("pollutant", "string"), ("aqi", "int"), ("category", "string"))])
+    for k in (1, 4, 5):
+        got = backfill.newest_per_bucket(df, backfill.bucket_cities(df), k).select("bucket", "ts", "reading_id").collect()
+        want = []
+        for hour in hours:
+            mine = [(r[0], r[2], r[1]) for r in rows if r[0] == hour]
+            want += sorted(mine, key=lambda r: (r[1], r[2] is not None, r[2] or 0), reverse=True)[:k]
+        assert _norm([(r[0].replace(tzinfo=UTC), r[1].replace(tzinfo=UTC), r[2]) for r in got]) == _norm(want), k
